@@ -9,10 +9,12 @@ full-outer-joined to the batch on the business key.  With ``D`` a target row,
   never a change;
 * *aged*: ``D.valid_from < t - 1``.
 
-Rows with a null key never take part in the join: target rows pass through
-and batch rows are inserted, so a large null group cannot skew the shuffle.
-The join is the only shuffle of the target; the projections that follow
-(overwrite, close, archive, insert) read the same exchange.  Only inserted
+Rows with a null key never take part in a join: target rows pass through and
+batch rows are inserted, so a large null group cannot skew a shuffle.  The
+target's rows meet the batch in a left join, which Spark turns into a
+broadcast hash join when the batch is small, so the target is then never
+shuffled.  New keys come from an anti join and re-opened versions from a semi
+join; both read only the target's key, hash and start columns.  Only inserted
 rows are shuffled once more, to number their surrogate ids.
 """
 
@@ -93,6 +95,35 @@ def _pair(target_rows: DataFrame, batch: DataFrame, keys: tuple[str, ...],
              .withColumn(IN_B, F.coalesce(F.col(IN_B), F.lit(False))))
 
 
+def _new_keys(batch: DataFrame, target_rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Prefixed batch rows whose key has no row in ``target_rows``.
+
+    An anti join that reads only the target's key columns.
+    """
+    b = _prefixed(batch.where(key_present(keys)))
+    t = target_rows.select(*[F.col(k).alias("_t_" + k) for k in keys])
+    cond = reduce(lambda a, c: a & c, [b[S + k] == t["_t_" + k] for k in keys])
+    return b.join(t, cond, "left_anti")
+
+
+def _reopened(batch: DataFrame, open_keyed: DataFrame, roles: Roles) -> DataFrame:
+    """Prefixed batch rows that close at least one open row of their key.
+
+    A semi join on the key with the change and age tests as its condition, so
+    each batch row comes out once however many open rows it closes, and only
+    the target's key, hash and start columns are read.
+    """
+    keys = roles.key
+    b = _prefixed(batch.where(key_present(keys)))
+    t = open_keyed.select(*[F.col(k).alias("_t_" + k) for k in keys],
+                          F.col(roles.hash).alias("_t_hash"),
+                          F.col(roles.valid_from).alias("_t_from"))
+    cond = reduce(lambda a, c: a & c, [b[S + k] == t["_t_" + k] for k in keys])
+    cond = cond & (t["_t_hash"] != b[S + roles.hash]) & (
+        t["_t_from"] < F.date_sub(F.to_date(b[S + roles.time]), 1))
+    return b.join(t, cond, "left_semi")
+
+
 def _changed(roles: Roles) -> Column:
     return F.coalesce(F.col(roles.hash) != F.col(S + roles.hash), F.lit(False))
 
@@ -255,16 +286,13 @@ def _overwrite_merge(target: DataFrame, batch: DataFrame, rules: MergeRules,
     _check_batch(batch, rules)
     roles, types, cols = rules.roles, _types(target), target.columns
     open_keyed, rest = _split_open(target, roles)
-    j = _pair(open_keyed, batch, roles.key)
-    matched = F.col(IN_T) & F.col(IN_B)
-    overwrite = matched & _changed(roles)
+    j = _pair(open_keyed, batch, roles.key, how="left")
+    overwrite = F.col(IN_B) & _changed(roles)
     kept = _target_side(j, cols, types, rules, overwrite=overwrite)
-    batch_cols = [S + c for c in batch.columns]
-    new = j.where(~F.col(IN_T)).select(*batch_cols).unionByName(
-        _unkeyed_batch(batch, roles.key))
+    new = _new_keys(batch, open_keyed, roles.key).unionByName(_unkeyed_batch(batch, roles.key))
     inserts = _with_ids(_insert_side(new, target.schema, rules), target, rules)
     rows = kept.unionByName(inserts).unionByName(rest.withColumn(ACTION, F.lit("keep")))
-    archived = j.where(overwrite & _aged(roles)).select(*cols) if archive else None
+    archived = archive_versions(target, batch, roles) if archive else None
     return LoadResult(rows=rows, archived=archived)
 
 
@@ -280,16 +308,14 @@ def scd2(target: DataFrame, batch: DataFrame, rules: MergeRules) -> LoadResult:
     _check_batch(batch, rules)
     roles, types, cols = rules.roles, _types(target), target.columns
     open_keyed, rest = _split_open(target, roles)
-    j = _pair(open_keyed, batch, roles.key)
-    matched = F.col(IN_T) & F.col(IN_B)
+    j = _pair(open_keyed, batch, roles.key, how="left")
     changed, aged = _changed(roles), _aged(roles)
-    close = matched & changed & aged
-    overwrite = matched & changed & ~aged
+    close = F.col(IN_B) & changed & aged
+    overwrite = F.col(IN_B) & changed & ~aged
     kept = _target_side(j, cols, types, rules, overwrite=overwrite, close=close)
-    batch_cols = [S + c for c in batch.columns]
-    reopened = j.where(close).select(*batch_cols).dropDuplicates()
-    new = (j.where(~F.col(IN_T)).select(*batch_cols)
-           .unionByName(reopened).unionByName(_unkeyed_batch(batch, roles.key)))
+    new = (_new_keys(batch, open_keyed, roles.key)
+           .unionByName(_reopened(batch, open_keyed, roles))
+           .unionByName(_unkeyed_batch(batch, roles.key)))
     inserts = _with_ids(_insert_side(new, target.schema, rules), target, rules)
     rows = kept.unionByName(inserts).unionByName(rest.withColumn(ACTION, F.lit("keep")))
     return LoadResult(rows=rows)
@@ -329,15 +355,13 @@ def scd3(target: DataFrame, batch: DataFrame, rules: MergeRules) -> LoadResult:
     target = _with_history_column(target, batch, rules)
     types, cols = _types(target), target.columns
     keyed, rest = _split_keyed(target, roles)
-    j = _pair(keyed, batch, roles.key)
-    overwrite = F.col(IN_T) & F.col(IN_B) & _changed(roles)
+    j = _pair(keyed, batch, roles.key, how="left")
+    overwrite = F.col(IN_B) & _changed(roles)
     item = _history_struct(batch, rules, types)
     kept = _target_side(j, cols, types, rules, overwrite=overwrite,
                         extra={h: F.when(overwrite, _appended(F.col(h), item))
                                .otherwise(F.col(h))})
-    batch_cols = [S + c for c in batch.columns]
-    new = j.where(~F.col(IN_T)).select(*batch_cols).unionByName(
-        _unkeyed_batch(batch, roles.key))
+    new = _new_keys(batch, keyed, roles.key).unionByName(_unkeyed_batch(batch, roles.key))
     inserts = _insert_side(new, target.schema, rules, extra={h: F.array(item)})
     inserts = _with_ids(inserts, target, rules)
     rows = kept.unionByName(inserts).unionByName(rest.withColumn(ACTION, F.lit("keep")))
@@ -358,9 +382,8 @@ def scd6(target: DataFrame, batch: DataFrame, rules: MergeRules) -> LoadResult:
     target = _with_history_column(target, batch, rules)
     types, cols = _types(target), target.columns
     keyed, rest = _split_keyed(target, roles)
-    j = _pair(keyed, batch, roles.key)
-    key_cols = [F.coalesce(F.col(k), F.col(S + k)) for k in roles.key]
-    w = Window.partitionBy(*key_cols)
+    j = _pair(keyed, batch, roles.key, how="left")
+    w = Window.partitionBy(*[F.col(k) for k in roles.key])
     is_open = F.col(IN_T) & F.col(roles.valid_to).isNull()
     changed, aged = _changed(roles), _aged(roles)
     close = is_open & F.col(IN_B) & changed & aged
@@ -386,9 +409,9 @@ def scd6(target: DataFrame, batch: DataFrame, rules: MergeRules) -> LoadResult:
                    & ((F.col("_key_open") == 0) | (F.col("_key_closed") == 1)))
     new = flagged.where(insert_here)
     inserts = _insert_side(new, target.schema, rules, extra={h: extended})
-    unkeyed = _insert_side(_unkeyed_batch(batch, roles.key), target.schema, rules,
-                           extra={h: F.array(item)})
-    inserts = _with_ids(inserts.unionByName(unkeyed), target, rules)
+    fresh = _new_keys(batch, keyed, roles.key).unionByName(_unkeyed_batch(batch, roles.key))
+    fresh = _insert_side(fresh, target.schema, rules, extra={h: F.array(item)})
+    inserts = _with_ids(inserts.unionByName(fresh), target, rules)
     rows = kept.unionByName(inserts).unionByName(rest.withColumn(ACTION, F.lit("keep")))
     return LoadResult(rows=rows)
 

@@ -60,7 +60,7 @@ def load_contacts(spark: SparkSession, run: Run, contacts: DataFrame, dim: DataF
     """Hash-gated SCD 1 load of the contact fact; returns (path, counts, unmatched)."""
     fact = fact if fact is not None else empty_like(spark, FACT_CONTACT)
     result, unmatched = load_fact(fact, contacts, contact_fact_spec(), None, AS_OF,
-                                  [person_lookup(dim)], RUN_TIME)
+                                  [person_lookup(dim)], RUN_TIME, staging=run.store)
     path, counts = counted_write(result.rows, run.store, "fact_contact", version)
     return path, counts, unmatched
 
@@ -222,7 +222,8 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "load_audit")
     entries = []
     try:
-        result = load_target(dim, person, person_spec(1), None, AS_OF, RUN_TIME)
+        result = load_target(dim, person, person_spec(1), None, AS_OF, RUN_TIME,
+                             staging=run.store)
         path, counts = counted_write(result.rows, run.store, "dim_person", "v0001")
         dim = spark.read.parquet(path)
         entries.append(entry_from_counts("dim_person", "person", counts))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martkit.functions.batch import reduce_batch
+from martkit.functions.batch import key_present, latest_per_key, reduce_batch
 from martkit.operators.keyed import lookup_id
 from martkit.operators.scd import (IN_B, IN_T, MergeRules, _aged, _changed, _pair,
                                    _split_keyed, _split_open, merge)
@@ -41,22 +41,40 @@ def prepare_batch(source_df: DataFrame, spec: TargetSpec, source: SourceSpec | N
     is null.
     """
     raw = F.struct(*[F.col(c) for c in source_df.columns]).alias(RAW)
-    staged = stage(source_df.select("*", raw), spec, source, carry=[RAW])
+    projected = stage(source_df.select("*", raw), spec, source, carry=[RAW])
     roles = spec.roles
     if on_duplicate == "latest":
-        from martkit.functions.batch import latest_per_key
-        return latest_per_key(staged, roles.key, [roles.time, roles.hash], identity=RAW)
-    return reduce_batch(staged, roles.key, [roles.time, roles.hash], on_duplicate).drop(RAW)
+        return latest_per_key(projected, roles.key, [roles.time, roles.hash], identity=RAW)
+    return reduce_batch(projected, roles.key, [roles.time, roles.hash], on_duplicate).drop(RAW)
+
+
+def staged(batch: DataFrame, store: TableStore | None, table: str,
+           version: str = "v0001") -> DataFrame:
+    """Write a reduced batch once as the run's staging table and read it back.
+
+    A merge reads its batch in several joins; reading a small staged table
+    spares every join the source scan and the reduction, and the staging
+    table records exactly what the load applied.
+    """
+    if store is None:
+        return batch
+    path = store.write_version(batch, f"staging_{table}", version)
+    return batch.sparkSession.read.parquet(path)
 
 
 def load_target(target: DataFrame, source_df: DataFrame, spec: TargetSpec,
                 source: SourceSpec | None, as_of: dt.date,
                 run_time: dt.datetime | None = None, history: DataFrame | None = None,
-                on_duplicate: str = "latest") -> LoadResult:
-    """Stage one source and merge it into ``target`` by the spec's SCD type."""
+                on_duplicate: str = "latest", staging: TableStore | None = None,
+                id_start: int | None = None) -> LoadResult:
+    """Stage one source and merge it into ``target`` by the spec's SCD type.
+
+    With ``staging`` the reduced batch is written there first (see
+    :func:`staged`).
+    """
     spec.validate()
-    batch = prepare_batch(source_df, spec, source, on_duplicate)
-    return merge(target, batch, MergeRules.for_target(spec, as_of, run_time),
+    batch = staged(prepare_batch(source_df, spec, source, on_duplicate), staging, spec.table)
+    return merge(target, batch, MergeRules.for_target(spec, as_of, run_time, id_start),
                  spec.scd_type, history)
 
 
@@ -79,7 +97,8 @@ class Lookup:
 def load_fact(target: DataFrame, source_df: DataFrame, spec: TargetSpec,
               source: SourceSpec | None, as_of: dt.date, lookups: Sequence[Lookup] = (),
               run_time: dt.datetime | None = None, history: DataFrame | None = None,
-              on_duplicate: str = "latest") -> tuple[LoadResult, DataFrame]:
+              on_duplicate: str = "latest", staging: TableStore | None = None
+              ) -> tuple[LoadResult, DataFrame]:
     """Load a fact with the same hash-gated merge, resolving dimension ids first.
 
     The batch is reduced per fact key before the lookups, so a hot dimension
@@ -91,10 +110,9 @@ def load_fact(target: DataFrame, source_df: DataFrame, spec: TargetSpec,
     spec.validate()
     carried = [lk.source_col for lk in lookups if lk.source_col not in spec.loaded_columns]
     raw = F.struct(*[F.col(c) for c in source_df.columns]).alias(RAW)
-    staged = stage(source_df.select("*", raw), spec, source, carry=[RAW, *carried])
+    projected = stage(source_df.select("*", raw), spec, source, carry=[RAW, *carried])
     roles = spec.roles
-    from martkit.functions.batch import latest_per_key
-    batch = latest_per_key(staged, roles.key, [roles.time, roles.hash], identity=RAW)
+    batch = latest_per_key(projected, roles.key, [roles.time, roles.hash], identity=RAW)
     unmatched = batch
     for lk in lookups:
         resolved = lookup_id(batch.drop(lk.as_col) if lk.as_col in batch.columns else batch,
@@ -103,6 +121,7 @@ def load_fact(target: DataFrame, source_df: DataFrame, spec: TargetSpec,
                                    unmatched[lk.source_col] == F.col("_k"), "left_anti")
         batch = resolved
     batch = batch.select(*[c for c in batch.columns if c not in carried or c in spec.loaded_columns])
+    batch = staged(batch, staging, spec.table)
     keyed = TargetSpec(**{**spec.__dict__,
                           "roles": _extend_key(spec, [lk.as_col for lk in lookups])})
     result = merge(target, batch, MergeRules.for_target(keyed, as_of, run_time),
@@ -128,7 +147,6 @@ def preview_load(target: DataFrame, batch: DataFrame, rules: MergeRules) -> Data
     and 6; any row of the key for type 3) give a handful of counts, and the
     30 result rows are derived from them; nothing is written.
     """
-    from martkit.functions.batch import key_present
     roles = rules.roles
     spark = target.sparkSession
     open_keyed, _ = _split_open(target, roles)

@@ -17,7 +17,7 @@ from martkit.operators import scd
 from martkit.operators.scd import MergeRules
 from martkit.plans.contacts import CONTACT_DEFAULTS, person_lookup
 from martkit.plans.loads import (AuditEntry, FAILED, counted_write, entry_from_counts,
-                                 failed_entry, load_fact, prepare_batch)
+                                 failed_entry, load_fact, prepare_batch, staged)
 from martkit.plans.person import AS_OF, PERSON_DEFAULTS, RUN_TIME, Run
 from martkit.plans.registry import load_order, registered_specs, target_spec
 from martkit.sources.schemas import DIM_PERSON, FACT_CONTACT
@@ -67,15 +67,15 @@ def mart_load(spark: SparkSession, data_dir: str) -> DataFrame:
                         spark, src.transformation, {src.table: source_df, name: target},
                         {"TARGET_DATA": name, "HISTORY_DATA": spec.history_table or name})
                 history = table(spec.history_table, schema) if spec.scd_type in (4, 5) else None
+                version = f"v{step['load_position']:03d}.{n:03d}"
                 if is_fact:
                     result, _ = load_fact(target, source_df, spec, src, AS_OF,
                                           [person_lookup(table("dim_person", DIM_PERSON))],
-                                          RUN_TIME, history)
+                                          RUN_TIME, history, staging=run.store)
                 else:
-                    result = scd.merge(target, prepare_batch(source_df, spec, src),
-                                       MergeRules.for_target(spec, AS_OF, RUN_TIME),
+                    batch = staged(prepare_batch(source_df, spec, src), run.store, name, version)
+                    result = scd.merge(target, batch, MergeRules.for_target(spec, AS_OF, RUN_TIME),
                                        spec.scd_type, history)
-                version = f"v{step['load_position']:03d}-{n:03d}"
                 if result.history is not None:
                     hist = result.history
                     hpath = run.store.write_version(hist, spec.history_table, version)

@@ -15,7 +15,7 @@ from martkit.functions.ids import assign_ids, next_id
 from martkit.operators import scd
 from martkit.operators.keyed import lookup_id
 from martkit.operators.scd import MergeRules, current_rows
-from martkit.plans.loads import counted_write
+from martkit.plans.loads import counted_write, staged
 from martkit.session import new_run_dir
 from martkit.sources.sinks import TableStore
 from martkit.sources.tables import read_table
@@ -61,8 +61,9 @@ def load_customer_batches(spark: SparkSession, batches: Sequence[tuple[dt.date,
     history = spark.createDataFrame([], CUSTOMER_DIM) if scd_type in (4, 5) else None
     next_free, out = 1, []
     for n, (day, extract) in enumerate(batches, 1):
-        batch = reduce_batch(customer_batch(extract, day), ["c_custkey"],
-                             ["load_time", "data_hash"], "latest")
+        batch = staged(reduce_batch(customer_batch(extract, day), ["c_custkey"],
+                                    ["load_time", "data_hash"], "latest"),
+                       store, table, f"b{n:03d}")
         result = scd.merge(target, batch, customer_rules(day, next_free), scd_type, history)
         path, counts = counted_write(result.rows, store, table, f"b{n:03d}", "customer_id")
         hist_path = None

@@ -21,8 +21,8 @@ from martkit.operators.constraints import check_constraints
 from martkit.operators.keyed import apply_deletes, delete_keys, upsert_rows
 from martkit.operators.scd import MergeRules, current_rows
 from martkit.operators.staging import conform, map_fields, stage
-from martkit.plans.loads import (AuditEntry, LoadLog, counted_write, entry_from_counts,
-                                 failed_entry, load_target, prepare_batch, preview_load)
+from martkit.plans.loads import (LoadLog, counted_write, entry_from_counts, failed_entry,
+                                 load_target, prepare_batch, preview_load, staged)
 from martkit.plans.registry import registered_specs, source_registry, target_registry, target_spec
 from martkit.session import new_run_dir
 from martkit.sources.schemas import DIM_PERSON, PERSON
@@ -77,7 +77,7 @@ def _load_person(spark: SparkSession, data_dir: str, scd_type: int, job: str) ->
     run = Run(spark, data_dir, job)
     spec = person_spec(scd_type)
     try:
-        result = load_target(dim, person, spec, None, AS_OF, RUN_TIME)
+        result = load_target(dim, person, spec, None, AS_OF, RUN_TIME, staging=run.store)
         path, counts = counted_write(result.rows, run.store, "dim_person", "v0001")
     except Exception as err:
         run.log.append([failed_entry("dim_person", "person", err)], RUN_TIME)
@@ -113,7 +113,8 @@ def _load_with_history(spark: SparkSession, data_dir: str, scd_type: int, job: s
     history = read_table(spark, data_dir, "person_history")
     run = Run(spark, data_dir, job)
     spec = person_spec(scd_type)
-    result = load_target(dim, person, spec, None, AS_OF, RUN_TIME, history=history)
+    result = load_target(dim, person, spec, None, AS_OF, RUN_TIME, history=history,
+                         staging=run.store)
     archived = (history.withColumn(ACTION, F.lit("keep"))
                 .unionByName(result.archived.withColumn(ACTION, F.lit("insert"))))
     hist_path, hist_counts = counted_write(archived, run.store, "person_history", "v0001")
@@ -145,7 +146,8 @@ def person_load_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     person, dim = _inputs(spark, data_dir)
     run = Run(spark, data_dir, "person_load_with_deletes")
     feed = person.dropDuplicates()
-    result = load_target(dim, upsert_rows(feed), person_spec(2), None, AS_OF, RUN_TIME)
+    result = load_target(dim, upsert_rows(feed), person_spec(2), None, AS_OF, RUN_TIME,
+                         staging=run.store)
     deletes = delete_keys(feed, PERSON_ROLES)
     closed = apply_deletes(result.rows, deletes, PERSON_ROLES, action_col=ACTION)
     path, counts = counted_write(closed, run.store, "dim_person", "v0001")
@@ -186,7 +188,9 @@ def _registered_sources_load(spark: SparkSession, data_dir: str, spec: TargetSpe
             continue
         try:
             source_df = read_table(spark, data_dir, src.table)
-            result = scd.merge(current, prepare_batch(source_df, spec, src),
+            batch = staged(prepare_batch(source_df, spec, src), run.store, spec.table,
+                           f"v{n:04d}")
+            result = scd.merge(current, batch,
                                MergeRules.for_target(spec, AS_OF, RUN_TIME, id_start=start),
                                spec.scd_type)
             path, counts = counted_write(result.rows, run.store, spec.table, f"v{n:04d}",
