@@ -17,11 +17,12 @@ from martkit.operators.keyed import lookup_id
 from martkit.operators.scd import MergeRules, current_rows
 from martkit.plans.loads import counted_write, staged
 from martkit.session import new_run_dir
+from martkit.sources.schemas import struct
 from martkit.sources.sinks import TableStore
 from martkit.sources.tables import read_table
 from martkit.spec import ACTION, Roles
 
-CUSTOMER_DIM = T.StructType.fromDDL(
+CUSTOMER_DIM = struct(
     "customer_id bigint, c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, "
     "c_mktsegment string, data_hash string, load_time timestamp_ntz, created_at timestamp_ntz, "
     "valid_from date, valid_to date")

@@ -8,11 +8,11 @@ from pyspark.sql import types as T
 
 from martkit.operators.snapshots import snapshot_dimension
 from martkit.session import new_run_dir
-from martkit.sources.schemas import ORGANIZATION, PLATFORM
+from martkit.sources.schemas import ORGANIZATION, PLATFORM, struct
 from martkit.sources.sinks import TableStore
 from martkit.sources.tables import read_table
 
-GEOGRAPHY = T.StructType.fromDDL("n_nationkey int, n_name string, n_regionkey int, r_name string")
+GEOGRAPHY = struct("n_nationkey int, n_name string, n_regionkey int, r_name string")
 
 
 def refresh(spark: SparkSession, df: DataFrame, table: str, job: str) -> DataFrame:

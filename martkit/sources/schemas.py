@@ -5,8 +5,26 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
-def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+_TYPES = {
+    "string": T.StringType(), "double": T.DoubleType(), "bigint": T.LongType(),
+    "int": T.IntegerType(), "boolean": T.BooleanType(), "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
+def struct(spec: str) -> T.StructType:
+    """A schema from ``"name type, name type, ..."`` with flat column types.
+
+    Built without a Spark session, so schemas can be module constants.
+    """
+    fields = []
+    for item in spec.split(","):
+        name, type_name = item.split()
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
+
+
+_struct = struct
 
 
 PERSON = _struct(

@@ -25,15 +25,15 @@ from martkit.plans.control import log_summary
 from martkit.plans.loads import counted_write, load_fact, prepare_batch
 from martkit.plans.person import person_spec
 from martkit.session import new_run_dir
-from martkit.sources.schemas import CTRL_LOG, FACT_CONTACT, PERSON, PERSON_CONTACT
+from martkit.sources.schemas import CTRL_LOG, FACT_CONTACT, PERSON, PERSON_CONTACT, struct
 from martkit.sources.sinks import TableStore
 from martkit.sources.tables import read_table
 from martkit.spec import Roles
 from martkit.streaming.stream_load import DailyStreamLoader, file_stream, run_stream
 
-EVENTS = T.StructType.fromDDL("event_id bigint, ts timestamp_ntz, user_id bigint, "
+EVENTS = struct("event_id bigint, ts timestamp_ntz, user_id bigint, "
                               "event_type string, value double, props string")
-USER_DIM = T.StructType.fromDDL("user_sk bigint, user_id bigint, event_type string, value double, "
+USER_DIM = struct("user_sk bigint, user_id bigint, event_type string, value double, "
                                 "load_time timestamp_ntz, created_at timestamp_ntz, "
                                 "valid_from date, valid_to date, data_hash string")
 USER_COLUMNS = [f.name for f in USER_DIM.fields if f.name != "data_hash"]
