@@ -28,10 +28,14 @@ def id_buckets(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS))), 1)
 
 
-def assign_ids(df: DataFrame, id_col: str, start: int, buckets: int | None = None) -> DataFrame:
-    """Fill ``id_col`` of every row with a fresh id of at least ``start``."""
+def assign_ids(df: DataFrame, id_col: str, start: int, buckets: int | None = None,
+               ignore: tuple[str, ...] = ()) -> DataFrame:
+    """Fill ``id_col`` of every row with a fresh id of at least ``start``.
+
+    Columns in ``ignore`` do not influence which id a row gets.
+    """
     buckets = buckets or id_buckets(df.sparkSession)
-    others = [c for c in df.columns if c != id_col]
+    others = [c for c in df.columns if c != id_col and c not in ignore]
     sortable = [c for c in others if _orderable(df, c)]
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in others]), F.lit(buckets))
     order = [F.xxhash64(*[F.col(c) for c in others]), F.hash(*[F.col(c) for c in others])]

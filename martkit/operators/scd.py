@@ -182,14 +182,14 @@ def _insert_side(src: DataFrame, schema: T.StructType, rules: MergeRules,
 
 
 def _with_ids(inserts: DataFrame, target: DataFrame, rules: MergeRules,
-              start: int | None = None) -> DataFrame:
+              start: int | None = None, ignore: tuple[str, ...] = ()) -> DataFrame:
     if not rules.id_col:
         return inserts
     if start is None:
         start = rules.id_start
     if start is None:
         start = next_id(target, rules.id_col)
-    return assign_ids(inserts, rules.id_col, start)
+    return assign_ids(inserts, rules.id_col, start, ignore=ignore)
 
 
 def _unkeyed_batch(batch: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -411,7 +411,8 @@ def scd6(target: DataFrame, batch: DataFrame, rules: MergeRules) -> LoadResult:
     inserts = _insert_side(new, target.schema, rules, extra={h: extended})
     fresh = _new_keys(batch, keyed, roles.key).unionByName(_unkeyed_batch(batch, roles.key))
     fresh = _insert_side(fresh, target.schema, rules, extra={h: F.array(item)})
-    inserts = _with_ids(inserts.unionByName(fresh), target, rules)
+    # The history array is left out of id assignment, so ids equal those of SCD 2.
+    inserts = _with_ids(inserts.unionByName(fresh), target, rules, ignore=(h,))
     rows = kept.unionByName(inserts).unionByName(rest.withColumn(ACTION, F.lit("keep")))
     return LoadResult(rows=rows)
 
