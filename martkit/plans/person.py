@@ -21,8 +21,8 @@ from martkit.operators.constraints import check_constraints
 from martkit.operators.keyed import apply_deletes, delete_keys, upsert_rows
 from martkit.operators.scd import MergeRules, current_rows
 from martkit.operators.staging import conform, map_fields, stage
-from martkit.plans.loads import (LoadLog, counted_write, entry_from_counts, failed_entry,
-                                 load_target, prepare_batch, preview_load, staged)
+from martkit.plans.loads import (AuditEntry, LoadLog, counted_write, entry_from_counts,
+                                 failed_entry, load_target, prepare_batch, preview_load, staged)
 from martkit.plans.registry import registered_specs, source_registry, target_registry, target_spec
 from martkit.session import new_run_dir
 from martkit.sources.schemas import DIM_PERSON, PERSON
@@ -221,29 +221,32 @@ def replay_daily(spark: SparkSession, start: DataFrame, person: DataFrame, run:
                  scd_type: int = 2) -> DataFrame:
     """Apply the feed day by day, as a scheduled daily load would.
 
-    Day ``d``'s batch runs with as_of ``d`` on the previous day's table; each
-    day's result is written as its own version (which also keeps every plan
-    one load deep) with one audit row.  The first free id is carried from one
-    day's write to the next, so no day re-reads the table to find it.
+    Day ``d``'s batch (the feed rows that arrived on ``d``, reduced per key)
+    runs with as_of ``d`` on the table the day before left.  The whole replay
+    is one per-key fold (:func:`martkit.operators.replay.replay`): the table
+    is written once as row states with day ranges, from which every day's
+    version is a filter, and each day gets one audit row.
     """
+    from martkit.operators.replay import replay
     spec = person_spec(scd_type)
-    batches, days = _daily_batches(person, run.store)
-    current, next_free = start, next_id(start, "person_id")
+    batches_path, days = _daily_batches(person, run.store)
+    raw = spark.read.parquet(batches_path)
+    batch = stage(raw, spec, carry=["batch_day"]).withColumnRenamed("batch_day", "_day")
+    rules = MergeRules.for_target(spec, days[0] if days else AS_OF)
+    result = replay(start, batch, rules, scd_type)
+    states = run.store.write_version(result.states, "dim_person_states", "v0001")
+    base = run.store.write_version(result.untouched, "dim_person_base", "v0001")
+    written = type(result)(states=spark.read.parquet(states), untouched=spark.read.parquet(base))
+    counts = {r["day"]: r for r in written.daily_counts().collect()}
     entries = []
     for day in days:
-        run_time = dt.datetime.combine(day, dt.time())
-        raw = spark.read.parquet(batches).where(F.col("batch_day") == F.lit(day)).drop("batch_day")
-        batch = stage(raw, spec)
-        rules = MergeRules.for_target(spec, day, run_time, id_start=next_free)
-        result = scd.merge(current, batch, rules, scd_type)
-        path, counts = counted_write(result.rows, run.store, "dim_person", day.isoformat(),
-                                     id_col="person_id")
-        entries.append((entry_from_counts("dim_person", "person", counts), run_time))
-        current = spark.read.parquet(path)
-        next_free = max(next_free, (counts.get("max_id") or 0) + 1)
-    for entry, run_time in entries:
-        run.log.append([entry], run_time)
-    return current
+        c = counts.get(day)
+        entries.append(AuditEntry("dim_person", "person", inserted=c["inserted"] if c else 0,
+                                  overwritten=c["overwritten"] if c else 0,
+                                  closed=c["closed"] if c else 0))
+    for entry, day in zip(entries, days):
+        run.log.append([entry], dt.datetime.combine(day, dt.time()))
+    return written.version()
 
 
 def person_daily_replay_scd2(spark: SparkSession, data_dir: str) -> DataFrame:

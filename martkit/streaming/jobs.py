@@ -2,14 +2,15 @@
 
 Each job reads its source as a file stream (by default the source table's own
 file in the data folder; in production the landing folder new files arrive
-in), applies one load per arrival day on the previous result, and returns the
-table after everything available was processed.  Passing the same
+in), applies the arrival days of each micro-batch in day order on the previous
+result, and returns the table after everything available was processed.  Passing the same
 ``run_dir`` again resumes from the stream's checkpoint.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,19 +18,20 @@ from pyspark.sql import types as T
 
 from martkit.functions.batch import latest_per_key
 from martkit.functions.hashing import digest
-from martkit.functions.ids import next_id
-from martkit.operators import scd
+from martkit.operators.keyed import lookup_id
+from martkit.operators.replay import replay
 from martkit.operators.scd import MergeRules
+from martkit.operators.staging import stage
 from martkit.plans.contacts import contact_fact_spec, person_lookup
 from martkit.plans.control import log_summary
-from martkit.plans.loads import counted_write, load_fact, prepare_batch
+from martkit.plans.loads import counted_write
 from martkit.plans.person import person_spec
 from martkit.session import new_run_dir
 from martkit.sources.schemas import CTRL_LOG, FACT_CONTACT, PERSON, PERSON_CONTACT, struct
 from martkit.sources.sinks import TableStore
 from martkit.sources.tables import read_table
 from martkit.spec import Roles
-from martkit.streaming.stream_load import DailyStreamLoader, file_stream, run_stream
+from martkit.streaming.stream_load import DAY, StreamTableLoader, file_stream, run_stream
 
 EVENTS = struct("event_id bigint, ts timestamp_ntz, user_id bigint, "
                               "event_type string, value double, props string")
@@ -39,10 +41,6 @@ USER_DIM = struct("user_sk bigint, user_id bigint, event_type string, value doub
 USER_COLUMNS = [f.name for f in USER_DIM.fields if f.name != "data_hash"]
 
 
-def _midnight(day: dt.date) -> dt.datetime:
-    return dt.datetime.combine(day, dt.time())
-
-
 def _source(data_dir: str, source_dir: str | None, table: str) -> tuple[str, str | None]:
     return (source_dir, None) if source_dir else (data_dir, f"{table}.parquet")
 
@@ -60,12 +58,14 @@ def person_stream_load_scd1(spark: SparkSession, data_dir: str, source_dir: str
     """
     store = TableStore(spark, run_dir or new_run_dir(spark, "person_stream_load_scd1"))
     spec = person_spec(1)
+    rules = MergeRules.for_target(spec, dt.date(2000, 1, 1))
 
-    def load(current: DataFrame, rows: DataFrame, day: dt.date) -> DataFrame:
-        rules = MergeRules.for_target(spec, day, _midnight(day), next_id(current, "person_id"))
-        return scd.scd1(current, prepare_batch(rows, spec), rules).rows
+    def load(current: DataFrame, rows: DataFrame) -> DataFrame:
+        reduced = latest_per_key(rows, [DAY, "data_key"], ["load_time", "data_hash"])
+        batch = stage(reduced, spec, carry=[DAY])
+        return replay(current, batch, rules, 1).final_rows()
 
-    handler = DailyStreamLoader(store, "dim_person", read_table(spark, data_dir, "dim_person"),
+    handler = StreamTableLoader(store, "dim_person", read_table(spark, data_dir, "dim_person"),
                                 F.to_date("arrived_at"), load, _writer(store, "dim_person", None))
     path, glob = _source(data_dir, source_dir, "person")
     run_stream(file_stream(spark, path, PERSON, glob, max_files), handler,
@@ -77,19 +77,24 @@ def contact_stream_load(spark: SparkSession, data_dir: str, source_dir: str | No
                         run_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Load the contact feed as a stream into an initially empty contact fact.
 
-    Each day's rows resolve their person to the current dimension rows and
-    merge by SCD 1 on the contact key (plus the resolved person id).
+    Each day's rows are reduced per contact key, resolve their person to the
+    current dimension rows (unmatched rows are dropped) and merge by SCD 1 on
+    the contact key plus the resolved person id.
     """
     store = TableStore(spark, run_dir or new_run_dir(spark, "contact_stream_load"))
     spec = contact_fact_spec()
     lookup = person_lookup(read_table(spark, data_dir, "dim_person"))
+    roles = replace(spec.roles, key=("data_key", "person_id"))
+    rules = MergeRules.for_target(replace(spec, roles=roles), dt.date(2000, 1, 1))
 
-    def load(current: DataFrame, rows: DataFrame, day: dt.date) -> DataFrame:
-        result, _ = load_fact(current, rows, spec, None, day, [lookup], _midnight(day))
-        return result.rows
+    def load(current: DataFrame, rows: DataFrame) -> DataFrame:
+        reduced = latest_per_key(rows, [DAY, "data_key"], ["load_time", "data_hash"])
+        staged = stage(reduced, spec, carry=[DAY, "person_key"]).drop("person_id")
+        batch = lookup_id(staged, lookup.dim, ("person_key", "data_key"), "person_id")
+        return replay(current, batch.drop("person_key"), rules, 1).final_rows()
 
     initial = spark.createDataFrame([], FACT_CONTACT)
-    handler = DailyStreamLoader(store, "fact_contact", initial, F.to_date("arrived_at"), load,
+    handler = StreamTableLoader(store, "fact_contact", initial, F.to_date("arrived_at"), load,
                                 _writer(store, "fact_contact", None))
     path, glob = _source(data_dir, source_dir, "person_contact")
     run_stream(file_stream(spark, path, PERSON_CONTACT, glob, max_files), handler,
@@ -97,20 +102,24 @@ def contact_stream_load(spark: SparkSession, data_dir: str, source_dir: str | No
     return store.read_latest("fact_contact")
 
 
-def user_batch(events: DataFrame) -> DataFrame:
+def user_batch(events: DataFrame, keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
     """One row per user (latest by time, then event id); null users all kept.
 
     The change hash covers the event type, value and time, so any difference
-    counts as a change.
+    counts as a change.  ``keys`` may add a day column to reduce per day.
     """
-    latest = latest_per_key(events.dropDuplicates(), ["user_id"], ["ts", "event_id"])
-    staged = latest.select("user_id", "event_type", "value", F.col("ts").alias("load_time"))
+    extra = [k for k in keys if k != "user_id"]
+    latest = latest_per_key(events.dropDuplicates(), list(keys), ["ts", "event_id"])
+    staged = latest.select(*extra, "user_id", "event_type", "value",
+                           F.col("ts").alias("load_time"))
     return staged.withColumn("data_hash", digest(staged, ["event_type", "value", "load_time"]))
 
 
-USER_RULES = dict(roles=Roles(key=("user_id",), hash="data_hash", time="load_time"),
-                  loaded=("user_id", "event_type", "value", "load_time", "data_hash"),
-                  id_col="user_sk", defaults=(("created_at", "run_time"), ("valid_from", "as_of")))
+USER_RULES = MergeRules(roles=Roles(key=("user_id",), hash="data_hash", time="load_time"),
+                        loaded=("user_id", "event_type", "value", "load_time", "data_hash"),
+                        as_of=dt.date(2000, 1, 1), run_time=dt.datetime(2000, 1, 1),
+                        id_col="user_sk",
+                        defaults=(("created_at", "run_time"), ("valid_from", "as_of")))
 
 
 def events_user_stream_load(spark: SparkSession, data_dir: str, source_dir: str | None = None,
@@ -119,13 +128,11 @@ def events_user_stream_load(spark: SparkSession, data_dir: str, source_dir: str
     """Stream the events feed into a user dimension holding each user's latest event."""
     store = TableStore(spark, run_dir or new_run_dir(spark, "events_user_stream_load"))
 
-    def load(current: DataFrame, rows: DataFrame, day: dt.date) -> DataFrame:
-        rules = MergeRules(as_of=day, run_time=_midnight(day),
-                           id_start=next_id(current, "user_sk"), **USER_RULES)
-        return scd.scd1(current, user_batch(rows), rules).rows
+    def load(current: DataFrame, rows: DataFrame) -> DataFrame:
+        return replay(current, user_batch(rows, (DAY, "user_id")), USER_RULES, 1).final_rows()
 
     initial = spark.createDataFrame([], USER_DIM)
-    handler = DailyStreamLoader(store, "dim_user", initial, F.to_date("ts"), load,
+    handler = StreamTableLoader(store, "dim_user", initial, F.to_date("ts"), load,
                                 _writer(store, "dim_user", None))
     path, glob = _source(data_dir, source_dir, "events")
     run_stream(file_stream(spark, path, EVENTS, glob, max_files), handler,

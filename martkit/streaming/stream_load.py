@@ -6,24 +6,26 @@ with no file lost or read twice.  The target table itself is the state: micro-
 batch ``n`` reads the latest complete table version written before ``n`` and
 writes its own version, so a replayed batch recomputes the same result into a
 new folder and later batches are unaffected.  Within a micro-batch the rows
-are applied one arrival day at a time, in day order, so the result does not
-depend on how many files a micro-batch picks up.
+are applied one arrival day at a time, in day order, as one per-key fold
+(:mod:`martkit.operators.replay`), so the result does not depend on how many
+files a micro-batch picks up.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from martkit.sources.sinks import TableStore
 
-# apply(current table, one day's rows, day, next free id) -> (rows with _action, id column)
-DayLoad = Callable[[DataFrame, DataFrame, dt.date], DataFrame]
+DAY = "_day"
+
+# apply(current table, the micro-batch's rows with their arrival day in ``_day``)
+# -> the table after the micro-batch, with an ``_action`` column.
+BatchLoad = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -37,20 +39,20 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def version_name(batch_id: int, step: int) -> str:
-    return f"{batch_id:010d}.{step:04d}"
+def version_name(batch_id: int) -> str:
+    return f"{batch_id:010d}"
 
 
-class DailyStreamLoader:
-    """Apply each micro-batch to a versioned table, one arrival day at a time.
+class StreamTableLoader:
+    """Apply each micro-batch to a versioned table.
 
-    ``load(current, day_rows, day)`` returns the table after one day's load,
-    as a DataFrame with the load's ``_action`` column.  ``write`` stores that
-    result as a version and returns its path.
+    ``load(current, rows)`` returns the table after the micro-batch's rows,
+    which carry their arrival day in ``_day`` and are applied in day order.
+    ``write`` stores the result as the micro-batch's version.
     """
 
     def __init__(self, store: TableStore, table: str, initial: DataFrame, day: Column,
-                 load: DayLoad, write: Callable[[DataFrame, str], str]):
+                 load: BatchLoad, write: Callable[[DataFrame, str], str]):
         self.store, self.table, self.initial = store, table, initial
         self.day, self.load, self.write = day, load, write
 
@@ -59,17 +61,8 @@ class DailyStreamLoader:
         return self.initial if found is None else found
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_day", self.day).persist()
-        try:
-            days = [r[0] for r in rows.select("_day").distinct().orderBy("_day").collect()]
-            current = self.current(version_name(batch_id, 0))
-            for step, day in enumerate(days):
-                day_rows = rows.where(F.col("_day") == F.lit(day)).drop("_day")
-                result = self.load(current, day_rows, day)
-                path = self.write(result, version_name(batch_id, step))
-                current = self.store.spark.read.parquet(path)
-        finally:
-            rows.unpersist()
+        version = version_name(batch_id)
+        self.write(self.load(self.current(version), batch.withColumn(DAY, self.day)), version)
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None],

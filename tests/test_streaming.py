@@ -51,7 +51,11 @@ def test_person_stream_restarts_and_equals_replay(spark, small_dir):
                                       next_id(current, "person_id"))
         current = spark.createDataFrame(
             scd.scd1(current, prepare_batch(rows, spec), rules).target.collect(), current.schema)
-    assert normalized(streamed.collect()) == normalized(current.collect())
+    # Which fresh id a new row gets is free; everything else must match.
+    assert normalized(streamed.drop("person_id").collect()) == normalized(
+        current.drop("person_id").collect())
+    ids = [r.person_id for r in streamed.collect()]
+    assert len(ids) == len(set(ids))
     assert normalized(again.collect()) == normalized(streamed.collect())
 
 
