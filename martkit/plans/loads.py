@@ -229,10 +229,14 @@ class LoadLog:
         self.next_id = 1 if top is None else int(top) + 1
         self.paths: list[str] = []
 
-    def append(self, entries: Sequence[AuditEntry], event_time: dt.datetime) -> DataFrame:
+    def append(self, entries: Sequence[AuditEntry],
+               event_time: dt.datetime | Sequence[dt.datetime]) -> DataFrame:
+        """Append audit rows in one write; ``event_time`` may give one time per row."""
+        times = ([event_time] * len(entries) if isinstance(event_time, dt.datetime)
+                 else list(event_time))
         rows = []
-        for e in entries:
-            rows.append((self.next_id, event_time, e.target, e.source, e.status, e.message,
+        for e, at in zip(entries, times):
+            rows.append((self.next_id, at, e.target, e.source, e.status, e.message,
                          int(e.inserted), int(e.overwritten), int(e.closed)))
             self.next_id += 1
         df = self.spark.createDataFrame(rows, LOAD_AUDIT)

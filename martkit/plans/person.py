@@ -244,8 +244,7 @@ def replay_daily(spark: SparkSession, start: DataFrame, person: DataFrame, run:
         entries.append(AuditEntry("dim_person", "person", inserted=c["inserted"] if c else 0,
                                   overwritten=c["overwritten"] if c else 0,
                                   closed=c["closed"] if c else 0))
-    for entry, day in zip(entries, days):
-        run.log.append([entry], dt.datetime.combine(day, dt.time()))
+    run.log.append(entries, [dt.datetime.combine(day, dt.time()) for day in days])
     return written.version()
 
 

@@ -82,3 +82,31 @@ def test_repeat_rows_expands_large_counts(spark):
     out = repeat_rows(df, "n", chunk=1000)
     counts = {r.v: r["count"] for r in out.groupBy("v").count().collect()}
     assert counts == {"a": 25001, "b": 1}
+
+
+def test_strict_read_fails_on_missing_or_mistyped_columns(spark, tmp_path):
+    import pytest
+    from martkit.sources.tables import SchemaMismatch, read_table
+    good = spark.createDataFrame([("a", "x")], "platform_name string, platform_type string")
+    bad = good.withColumn("platform_id", F.lit("1"))
+    bad.write.parquet(str(tmp_path / "platform.parquet"))
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, str(tmp_path), "platform")
+    good.write.parquet(str(tmp_path / "other" / "platform.parquet"))
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, str(tmp_path / "other"), "platform")
+
+
+def test_plain_loads_fail_on_repeated_keys(spark, small_dir):
+    import pytest
+    from martkit.functions.batch import DuplicateKeys
+    from martkit.plans.loads import prepare_batch
+    from martkit.plans.orders import latest_lines
+    from martkit.plans.person import person_spec
+    from martkit.sources.tables import read_table
+    with pytest.raises(DuplicateKeys):
+        prepare_batch(read_table(spark, small_dir, "person"), person_spec(1), on_duplicate="error")
+    lines = read_table(spark, small_dir, "lineitem", strict=False)
+    with pytest.raises(DuplicateKeys):
+        latest_lines(lines, keep_latest=False)
+    assert latest_lines(lines).count() > 0
