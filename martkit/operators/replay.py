@@ -8,11 +8,12 @@ full merge per day, the replay is a fold per key:
 1. Target rows whose key occurs in no batch pass through untouched; a semi
    join picks the touched ones.
 2. The touched rows and the batch rows are reduced to narrow control columns
-   (key, id, hash, validity dates, source date) and grouped by key.  A small
-   pandas function walks each key's days in order and emits the key's row
-   *states*: which row, valid for which days, with loaded fields from which
-   day's batch row, closed or not.  A key holds at most one batch row per
-   day, so a group is bounded by the number of days, however hot the key.
+   (key, id, hash, validity dates, source date), hash-partitioned by key and
+   sorted by key and day.  A small pandas function walks each partition's
+   keys in order and emits each key's row *states*: which row, valid for
+   which days, with loaded fields from which day's batch row, closed or not.
+   A key holds at most one batch row per day, so the rows the walk holds at
+   once are bounded by the number of days, however hot the key.
 3. Spark rebuilds full rows from the states by joining back to the target
    and batch rows, and numbers inserted rows with the usual bucketed ids.
 
@@ -36,6 +37,7 @@ from pyspark.sql import types as T
 from martkit.functions.batch import key_present
 from martkit.functions.ids import assign_ids, next_id
 from martkit.operators.scd import MergeRules
+from martkit.session import new_run_dir
 
 DAY = "_day"
 FROM, TO = "_from", "_to"
@@ -73,28 +75,33 @@ class Replayed:
             F.count_if(F.col("_action") == "close").alias("closed"))
 
 
-def _fold(policy: int):
-    """The per-key walk over days, on control columns only."""
+STATE_COLUMNS = ["_ref", "_new_day", FROM, TO, "_content_day", "_valid_to", "_action"]
 
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        keys = [c for c in pdf.columns if c.startswith("_key")]
-        key = {c: pdf[c].iloc[0] for c in keys}
-        rows = pdf[pdf["_kind"] == "t"]
-        batch = pdf[pdf["_kind"] == "b"].sort_values("_bday")
+
+def _fold(policy: int, kcols: list[str]):
+    """The walk over each key's days, on control columns sorted by key.
+
+    Rows arrive hash-partitioned by key and sorted by (key, kind, day), so a
+    key's rows are contiguous; the walk keeps only the current key's rows in
+    memory and flushes them when the key changes, even across Arrow batches.
+    """
+
+    def has(v) -> bool:
+        return v is not None and not (isinstance(v, float) and v != v) and v is not pd.NaT
+
+    def walk_key(key, rows, out):
         live = [{"ref": int(r["_ref"]), "new": None, "hash": r["_hash"], "vf": r["_vf"],
                  "vt": r["_vt"], "content": None, "start": None, "action": "keep"}
-                for _, r in rows.iterrows()]
-        out = []
+                for r in rows if r["_kind"] == "t"]
 
         def emit(row, end):
-            out.append({**key, "_ref": row["ref"], "_new_day": row["new"], FROM: row["start"],
-                        TO: end, "_content_day": row["content"], "_valid_to": row["vt"],
-                        "_action": row["action"]})
-
-        def has(v):
-            return v is not None and not (isinstance(v, float) and pd.isna(v)) and v is not pd.NaT
+            for c, v in zip(kcols, key):
+                out[c].append(v)
+            for c, v in zip(STATE_COLUMNS, (row["ref"], row["new"], row["start"], end,
+                                            row["content"], row["vt"], row["action"])):
+                out[c].append(v)
 
-        for _, b in batch.iterrows():
+        for b in (r for r in rows if r["_kind"] == "b"):
             day, h = b["_bday"], b["_hash"]
             close_on = b["_ldate"] - ONE_DAY if has(b["_ldate"]) else None
             opens = [r for r in live if not has(r["vt"])]
@@ -115,10 +122,29 @@ def _fold(policy: int):
                              "content": day, "start": day, "action": "insert"})
         for r in live:
             emit(r, None)
-        frame = pd.DataFrame(out, columns=[*keys, "_ref", "_new_day", FROM, TO, "_content_day",
-                                           "_valid_to", "_action"])
-        frame["_ref"] = frame["_ref"].astype("Int64")
-        return frame
+
+    def frame(out):
+        df = pd.DataFrame(out, columns=[*kcols, *STATE_COLUMNS])
+        df["_ref"] = df["_ref"].astype("Int64")
+        return df
+
+    def walk(batches):
+        out = {c: [] for c in [*kcols, *STATE_COLUMNS]}
+        key, rows = None, []
+        for pdf in batches:
+            for r in pdf.to_dict("records"):
+                k = tuple(r[c] for c in kcols)
+                if k != key and rows:
+                    walk_key(key, rows, out)
+                    rows = []
+                key = k
+                rows.append(r)
+            if len(out["_action"]) >= 10000:
+                yield frame(out)
+                out = {c: [] for c in out}
+        if rows:
+            walk_key(key, rows, out)
+        yield frame(out)
 
     return walk
 
@@ -166,8 +192,16 @@ def replay(target: DataFrame, batches: DataFrame, rules: MergeRules, policy: int
            T.StructField("_content_day", T.DateType()), T.StructField("_valid_to", T.DateType()),
            T.StructField("_action", T.StringType())])
     events = narrow(touched, "t").unionByName(narrow(keyed_batch, "b"))
-    # Reused below for ids and rows; checkpointing keeps the fold from running twice.
-    states = events.groupBy(*kcols).applyInPandas(_fold(policy), state_schema).checkpoint()
+    # Each key's rows become contiguous: hash-partitioned by key, sorted by
+    # (key, target rows before batch rows, day).  The states are written once
+    # to the run's folder, since ids and rows both read them.
+    ordered = (events.repartition(*kcols)
+               .sortWithinPartitions(*kcols, F.col("_kind").desc(), "_bday", "_ref"))
+    folded = ordered.mapInPandas(_fold(policy, kcols), state_schema)
+    spark = target.sparkSession
+    scratch = f"{new_run_dir(spark, 'replay')}/states"
+    folded.write.parquet(scratch)
+    states = spark.read.parquet(scratch)
 
     # Fresh ids: one per inserted keyed row (key, insert day) and per null-key row.
     tags = states.where(F.col("_new_day").isNotNull()).select(*kcols, "_new_day").distinct()
