@@ -166,6 +166,12 @@ def replay(target: DataFrame, batches: DataFrame, rules: MergeRules, policy: int
     types = {f.name: f.dataType for f in target.schema.fields}
     start = id_start if id_start is not None else next_id(target, id_col)
 
+    # The batches feed the key list, the fold, the null-key inserts and the
+    # rebuild; writing them once spares each of those a source scan.
+    spark = target.sparkSession
+    scratch = new_run_dir(spark, "replay")
+    batches.write.parquet(f"{scratch}/batches")
+    batches = spark.read.parquet(f"{scratch}/batches")
     keyed_batch = batches.where(key_present(keys))
     batch_keys = keyed_batch.select(*keys).distinct()
     keyed_target = target.where(key_present(keys))
@@ -198,10 +204,8 @@ def replay(target: DataFrame, batches: DataFrame, rules: MergeRules, policy: int
     ordered = (events.repartition(*kcols)
                .sortWithinPartitions(*kcols, F.col("_kind").desc(), "_bday", "_ref"))
     folded = ordered.mapInPandas(_fold(policy, kcols), state_schema)
-    spark = target.sparkSession
-    scratch = f"{new_run_dir(spark, 'replay')}/states"
-    folded.write.parquet(scratch)
-    states = spark.read.parquet(scratch)
+    folded.write.parquet(f"{scratch}/states")
+    states = spark.read.parquet(f"{scratch}/states")
 
     # Fresh ids: one per inserted keyed row (key, insert day) and per null-key row.
     tags = states.where(F.col("_new_day").isNotNull()).select(*kcols, "_new_day").distinct()

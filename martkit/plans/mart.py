@@ -11,7 +11,6 @@ independent Spark jobs; the driver only sequences them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martkit.operators import scd
 from martkit.operators.scd import MergeRules
@@ -23,7 +22,6 @@ from martkit.plans.registry import load_order, registered_specs, target_spec
 from martkit.sources.schemas import DIM_PERSON, FACT_CONTACT
 from martkit.sources.sinks import path_exists
 from martkit.sources.tables import read_table, table_path, transform_source
-from martkit.spec import ACTION
 
 
 def _existing(spark: SparkSession, data_dir: str, table: str | None):
@@ -32,14 +30,42 @@ def _existing(spark: SparkSession, data_dir: str, table: str | None):
     return None
 
 
-def mart_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every registered target; returns the run's load log rows."""
+def _chains(steps, specs) -> list[list]:
+    """Split one tier's targets into chains that share no table.
+
+    Targets whose target or history tables overlap run one after another in
+    planned order; disjoint chains are independent Spark jobs and run at once.
+    """
+    chains: list[tuple[set, list]] = []
+    for step in steps:
+        row, _ = specs[step["target_data"]]
+        tables = {row["target_data"]}
+        if row["history_data"] and row["scd_type"] in (4, 5):
+            tables.add(row["history_data"])
+        joined = [c for c in chains if c[0] & tables]
+        merged = (set().union(tables, *[c[0] for c in joined]),
+                  sorted([s for c in joined for s in c[1]] + [step],
+                         key=lambda r: r["load_position"]))
+        chains = [c for c in chains if c not in joined] + [merged]
+    return [c[1] for c in chains]
+
+
+def mart_load(spark: SparkSession, data_dir: str, parallel: int = 4) -> DataFrame:
+    """Load every registered target; returns the run's load log rows.
+
+    Dimensions load before facts.  Within a tier, targets that share no table
+    load concurrently (up to ``parallel`` at once); the log rows are appended
+    in planned order at the end.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     ctrl_target = read_table(spark, data_dir, "ctrl_target")
     ctrl_source = read_table(spark, data_dir, "ctrl_source")
     plan = load_order(ctrl_target, ctrl_source).orderBy("load_position").collect()
     specs = registered_specs(ctrl_target, ctrl_source)
     run = Run(spark, data_dir, "mart_load")
     current: dict[str, DataFrame] = {}
+    logged: dict[int, list[AuditEntry]] = {}
 
     def table(name: str | None, schema):
         if name not in current:
@@ -47,14 +73,15 @@ def mart_load(spark: SparkSession, data_dir: str) -> DataFrame:
             current[name] = found if found is not None else spark.createDataFrame([], schema)
         return current[name]
 
-    for step in plan:
+    def load_target(step) -> None:
         row, sources = specs[step["target_data"]]
         name, is_fact = row["target_data"], row["target_type"] == "FACT"
         schema = FACT_CONTACT if is_fact else DIM_PERSON
+        entries = logged.setdefault(step["load_position"], [])
         if not step["runnable"]:
-            run.log.append([AuditEntry(name, "", FAILED, f"SCD type {row['scd_type']} "
-                                       "cannot run with this registration")], RUN_TIME)
-            continue
+            entries.append(AuditEntry(name, "", FAILED, f"SCD type {row['scd_type']} "
+                                      "cannot run with this registration"))
+            return
         spec = target_spec(row, defaults=CONTACT_DEFAULTS if is_fact else PERSON_DEFAULTS)
         for n, src in enumerate(sources, 1):
             source_df = _existing(spark, data_dir, src.table)
@@ -77,12 +104,23 @@ def mart_load(spark: SparkSession, data_dir: str) -> DataFrame:
                     result = scd.merge(target, batch, MergeRules.for_target(spec, AS_OF, RUN_TIME),
                                        spec.scd_type, history)
                 if result.history is not None:
-                    hist = result.history
-                    hpath = run.store.write_version(hist, spec.history_table, version)
+                    hpath = run.store.write_version(result.history, spec.history_table, version)
                     current[spec.history_table] = spark.read.parquet(hpath)
                 path, counts = counted_write(result.rows, run.store, name, version)
                 current[name] = spark.read.parquet(path)
-                run.log.append([entry_from_counts(name, src.label, counts)], RUN_TIME)
+                entries.append(entry_from_counts(name, src.label, counts))
             except Exception as err:
-                run.log.append([failed_entry(name, src.label, err)], RUN_TIME)
+                entries.append(failed_entry(name, src.label, err))
+
+    def run_chain(chain) -> None:
+        for step in chain:
+            load_target(step)
+
+    for tier in ("DIM", "FACT"):
+        steps = [s for s in plan if s["target_type"] == tier]
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            list(pool.map(run_chain, _chains(steps, specs)))
+    entries = [e for pos in sorted(logged) for e in logged[pos]]
+    if entries:
+        run.log.append(entries, RUN_TIME)
     return run.log.read()

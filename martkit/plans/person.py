@@ -207,11 +207,15 @@ def _registered_sources_load(spark: SparkSession, data_dir: str, spec: TargetSpe
 # -------------------------------------------------------- daily replays
 
 def _daily_batches(person: DataFrame, store: TableStore) -> tuple[str, list[dt.date]]:
-    """Reduce the feed per arrival day in one pass and write it partitioned by day."""
+    """Reduce the feed per (arrival day, key) in one aggregate and write it once.
+
+    The table is not laid out by day: a single busy day must not become a
+    single task.  The list of days is an aggregate of at most one row per day.
+    """
     by_day = person.withColumn("batch_day", F.to_date("arrived_at"))
     reduced = latest_per_key(by_day, ["batch_day", "data_key"], ["load_time", "data_hash"])
     path = f"{store.root}/batches"
-    reduced.repartition("batch_day").write.partitionBy("batch_day").parquet(path)
+    reduced.write.parquet(path)
     days = [r[0] for r in reduced.sparkSession.read.parquet(path)
             .select("batch_day").distinct().orderBy("batch_day").collect()]
     return path, days
