@@ -209,6 +209,9 @@ def classify_changes(target: DataFrame, batch: DataFrame, roles: Roles,
                      id_col: str | None = None) -> DataFrame:
     """Label each (open row, batch row) pair of a key.
 
+    A left join from the open rows (broadcast when the batch is small) gives
+    the pairs and the absent rows; an anti join gives the new keys.
+
     ``new``: a batch row with no open row of its key (null keys included);
     ``absent``: an open row with no batch row; otherwise ``changed_aged``,
     ``changed_fresh`` or ``unchanged``.  A key with two open rows gives two
@@ -216,19 +219,19 @@ def classify_changes(target: DataFrame, batch: DataFrame, roles: Roles,
     ``action``.
     """
     open_keyed, _ = _split_open(target, roles)
-    j = _pair(open_keyed, batch, roles.key)
+    j = _pair(open_keyed, batch, roles.key, how="left")
     changed, aged = _changed(roles), _aged(roles)
-    action = (F.when(~F.col(IN_T), "new").when(~F.col(IN_B), "absent")
+    action = (F.when(~F.col(IN_B), "absent")
               .when(changed & aged, "changed_aged").when(changed, "changed_fresh")
               .otherwise("unchanged"))
     types = _types(target)
-    keyed = j.select(*[F.coalesce(F.col(k), F.col(S + k)).alias(k) for k in roles.key],
+    pairs = j.select(*[F.col(k) for k in roles.key],
                      *([F.col(id_col)] if id_col else []), action.alias("action"))
-    unkeyed = batch.where(~key_present(roles.key)).select(
-        *[F.col(k).cast(types[k]).alias(k) for k in roles.key],
-        *([F.lit(None).cast(types[id_col]).alias(id_col)] if id_col else []),
-        F.lit("new").alias("action"))
-    return keyed.unionByName(unkeyed)
+    new = _new_keys(batch, open_keyed, roles.key).unionByName(_unkeyed_batch(batch, roles.key))
+    fresh = new.select(*[F.col(S + k).cast(types[k]).alias(k) for k in roles.key],
+                       *([F.lit(None).cast(types[id_col]).alias(id_col)] if id_col else []),
+                       F.lit("new").alias("action"))
+    return pairs.unionByName(fresh)
 
 
 # ------------------------------------------------------------- templates

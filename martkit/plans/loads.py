@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from martkit.functions.batch import key_present, latest_per_key, reduce_batch
 from martkit.operators.keyed import lookup_id
-from martkit.operators.scd import (IN_B, IN_T, MergeRules, _aged, _changed, _pair,
+from martkit.operators.scd import (IN_B, MergeRules, _aged, _changed, _new_keys, _pair,
                                    _split_keyed, _split_open, merge)
 from martkit.operators.staging import stage
 from martkit.sources.schemas import LOAD_AUDIT
@@ -143,18 +143,19 @@ PREVIEW_ACTIONS = ("insert", "overwrite", "close", "archive", "keep")
 def preview_load(target: DataFrame, batch: DataFrame, rules: MergeRules) -> DataFrame:
     """Dry run: rows each SCD type 1 to 6 would insert, overwrite, close, archive or keep.
 
-    Two aggregates over the classification (open rows for types 1, 2, 4, 5
-    and 6; any row of the key for type 3) give a handful of counts, and the
-    30 result rows are derived from them; nothing is written.
+    Left joins of the target to the batch (broadcast when the batch is small)
+    and anti joins for new keys, over open rows for types 1, 2, 4, 5 and 6
+    and over any row of the key for type 3, give a handful of counts; the 30
+    result rows are derived from them and nothing is written.
     """
     roles = rules.roles
     spark = target.sparkSession
     open_keyed, _ = _split_open(target, roles)
-    j = _pair(open_keyed, batch, roles.key)
+    j = _pair(open_keyed, batch, roles.key, how="left")
     changed, aged = _changed(roles), _aged(roles)
-    matched = F.col(IN_T) & F.col(IN_B)
+    matched = F.col(IN_B)
+    new_open = _new_keys(batch, open_keyed, roles.key).count()
     o = j.agg(
-        F.count_if(F.col(IN_B) & ~F.col(IN_T)).alias("new"),
         F.count_if(matched & changed).alias("changed"),
         F.count_if(matched & changed & aged).alias("changed_aged"),
         # a key whose open rows close is inserted once, however many rows close
@@ -162,16 +163,16 @@ def preview_load(target: DataFrame, batch: DataFrame, rules: MergeRules) -> Data
                                 F.struct(*[F.col(k) for k in roles.key]))).alias("reopened"),
     ).first()
     keyed, _ = _split_keyed(target, roles)
-    j3 = _pair(keyed, batch, roles.key)
-    a = j3.agg(F.count_if(F.col(IN_B) & ~F.col(IN_T)).alias("new"),
-               F.count_if(F.col(IN_T) & F.col(IN_B) & _changed(roles)).alias("changed")).first()
+    j3 = _pair(keyed, batch, roles.key, how="left")
+    a = j3.agg(F.count_if(F.col(IN_B) & _changed(roles)).alias("changed")).first()
+    new_any = _new_keys(batch, keyed, roles.key).count()
     total = target.count()
     unkeyed = batch.where(~key_present(roles.key)).count()
-    inserted = o["new"] + unkeyed
+    inserted = new_open + unkeyed
     counts = {
         1: (inserted, o["changed"], 0, 0),
         2: (inserted + o["reopened"], o["changed"] - o["changed_aged"], o["changed_aged"], 0),
-        3: (a["new"] + unkeyed, a["changed"], 0, 0),
+        3: (new_any + unkeyed, a["changed"], 0, 0),
         4: (inserted, o["changed"], 0, o["changed_aged"]),
     }
     counts[5], counts[6] = counts[4], counts[2]
