@@ -25,7 +25,7 @@ from martkit.plans.loads import (AuditEntry, LoadLog, counted_write, entry_from_
                                  failed_entry, load_target, prepare_batch, preview_load, staged)
 from martkit.plans.registry import registered_specs, source_registry, target_registry, target_spec
 from martkit.session import new_run_dir
-from martkit.sources.schemas import DIM_PERSON, PERSON
+from martkit.sources.schemas import DIM_PERSON
 from martkit.sources.sinks import TableStore
 from martkit.sources.tables import read_table, transform_source
 from martkit.spec import ACTION, Field, Roles, TargetSpec
@@ -415,10 +415,16 @@ def person_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     dim = read_table(spark, data_dir, "dim_person").withColumn("origin", F.lit("dimension"))
     hist = read_table(spark, data_dir, "person_history").withColumn("origin", F.lit("history"))
     rows = dim.unionByName(hist).where(F.col("data_key").isNotNull())
+    # Number the distinct (key, time) pairs, so repeated rows and rows sharing
+    # a time never enter the per-key window, then join the numbers back.
+    times = rows.select("data_key", "load_time").distinct()
     w = Window.partitionBy("data_key").orderBy("load_time")
-    return rows.select("origin", "person_id", "data_key", "data_hash", "title", "load_time",
-                       "valid_from", "valid_to",
-                       F.dense_rank().over(w).cast("int").alias("version_no"))
+    numbered = times.select(F.col("data_key").alias("_k"), F.col("load_time").alias("_t"),
+                            F.row_number().over(w).cast("int").alias("version_no"))
+    cond = (rows["data_key"] == numbered["_k"]) & rows["load_time"].eqNullSafe(numbered["_t"])
+    return rows.join(numbered, cond).select(
+        "origin", "person_id", "data_key", "data_hash", "title", "load_time", "valid_from",
+        "valid_to", "version_no")
 
 
 def validity_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:

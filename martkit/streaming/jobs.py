@@ -14,7 +14,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martkit.functions.batch import latest_per_key
 from martkit.functions.hashing import digest
