@@ -60,3 +60,19 @@ def test_replay_equals_daily_merges(spark, request, folder, policy):
     top = dim.agg(F.max("person_id")).first()[0]
     new_ids = [r.person_id for r in final.join(dim.select("person_id"), "person_id", "left_anti").collect()]
     assert all(i > top for i in new_ids)
+
+
+def test_rebuild_from_empty_equals_daily_merges(spark, small_dir):
+    from martkit.sources.schemas import DIM_PERSON
+    person = read_table(spark, small_dir, "person")
+    empty = spark.createDataFrame([], DIM_PERSON)
+    days = [r.d for r in person.select(F.to_date("arrived_at").alias("d")).distinct()
+            .orderBy("d").limit(8).collect()]
+    spec = person_spec(2)
+    batches = daily_batches(person, days)
+    expected = one_day_at_a_time(spark, empty, batches, spec, days, 2)[days[-1]]
+    staged = stage(batches, spec, carry=["batch_day"]).withColumnRenamed("batch_day", "_day")
+    got = replay(empty, staged, MergeRules.for_target(spec, days[0]), 2).version()
+    assert normalized(got.drop("person_id").collect()) == normalized(
+        expected.drop("person_id").collect())
+    assert got.count() == got.select("person_id").distinct().count()
