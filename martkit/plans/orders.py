@@ -89,11 +89,20 @@ def segment_counts(spark: SparkSession, batches: Sequence[tuple[dt.date, DataFra
 def table_sizes_by_scd_type(spark: SparkSession, batches: Sequence[tuple[dt.date, DataFrame]],
                             job: str = "customer_scd_sizes") -> DataFrame:
     """Target size after each batch under every SCD type, with history sizes."""
+    from concurrent.futures import ThreadPoolExecutor
+
     store = TableStore(spark, new_run_dir(spark, job))
+
+    def chain(scd_type: int):
+        return load_customer_batches(spark, batches, scd_type, store,
+                                     table=f"dim_customer_scd{scd_type}")
+
+    # The six chains share nothing, so they run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        chains = dict(zip(range(1, 7), pool.map(chain, range(1, 7))))
     rows = []
     for scd_type in range(1, 7):
-        runs = load_customer_batches(spark, batches, scd_type, store,
-                                     table=f"dim_customer_scd{scd_type}")
+        runs = chains[scd_type]
         sizes = [int(c["rows"]) for _, _, c in runs]
         final_path, hist_path, _ = runs[-1]
         history_rows = spark.read.parquet(hist_path).count() if hist_path else 0
