@@ -78,6 +78,40 @@ def load_target(target: DataFrame, source_df: DataFrame, spec: TargetSpec,
                  spec.scd_type, history)
 
 
+def load_sources(target: DataFrame, sources: Sequence[tuple[SourceSpec, DataFrame | None]],
+                 spec: TargetSpec, as_of: dt.date, store: TableStore, log: "LoadLog",
+                 run_time: dt.datetime | None = None) -> DataFrame:
+    """Load several sources into one target in order, each through its own map.
+
+    Disabled sources, and sources whose table is missing (``None``), are
+    skipped.  Each load runs on the previous one's written result, so the
+    last source applied wins on shared keys, and every plan stays one load
+    deep.  A failed source is logged and leaves the table as it was; the
+    next source still runs.  One audit row per source goes to ``log``.
+    """
+    from martkit.functions.ids import next_id
+    run_time = run_time or dt.datetime.combine(as_of, dt.time())
+    current, start = target, next_id(target, spec.id_col)
+    spark = target.sparkSession
+    for n, (src, source_df) in enumerate(sources, 1):
+        if not src.enabled or source_df is None:
+            continue
+        version = f"v{n:04d}"
+        try:
+            batch = staged(prepare_batch(source_df, spec, src), store, spec.table, version)
+            result = merge(current, batch,
+                           MergeRules.for_target(spec, as_of, run_time, id_start=start),
+                           spec.scd_type)
+            path, counts = counted_write(result.rows, store, spec.table, version, spec.id_col)
+        except Exception as err:
+            log.append([failed_entry(spec.table, src.label, err)], run_time)
+            continue
+        log.append([entry_from_counts(spec.table, src.label, counts)], run_time)
+        current = spark.read.parquet(path)
+        start = max(start, (counts.get("max_id") or 0) + 1)
+    return current
+
+
 @dataclass(frozen=True)
 class Lookup:
     """Resolve ``source_col`` of a fact batch to ``dim``'s surrogate id.

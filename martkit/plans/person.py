@@ -22,7 +22,8 @@ from martkit.operators.keyed import apply_deletes, delete_keys, upsert_rows
 from martkit.operators.scd import MergeRules, current_rows
 from martkit.operators.staging import conform, map_fields, stage
 from martkit.plans.loads import (AuditEntry, LoadLog, counted_write, entry_from_counts,
-                                 failed_entry, load_target, prepare_batch, preview_load, staged)
+                                 failed_entry, load_sources, load_target, prepare_batch,
+                                 preview_load)
 from martkit.plans.registry import registered_specs, source_registry, target_registry, target_spec
 from martkit.session import new_run_dir
 from martkit.sources.schemas import DIM_PERSON
@@ -180,28 +181,11 @@ def _registered_sources_load(spark: SparkSession, data_dir: str, spec: TargetSpe
     sources = read_table(spark, data_dir, "ctrl_source")
     _, registered = registered_specs(targets, sources).get(spec.table, (None, []))
     run = Run(spark, data_dir, job)
-    current = read_table(spark, data_dir, spec.table)
-    path = None
-    start = next_id(current, spec.id_col)
-    for n, src in enumerate(registered, 1):
-        if not src.enabled or not path_exists(spark, table_path(data_dir, src.table)):
-            continue
-        try:
-            source_df = read_table(spark, data_dir, src.table)
-            batch = staged(prepare_batch(source_df, spec, src), run.store, spec.table,
-                           f"v{n:04d}")
-            result = scd.merge(current, batch,
-                               MergeRules.for_target(spec, AS_OF, RUN_TIME, id_start=start),
-                               spec.scd_type)
-            path, counts = counted_write(result.rows, run.store, spec.table, f"v{n:04d}",
-                                         id_col=spec.id_col)
-        except Exception as err:
-            run.log.append([failed_entry(spec.table, src.label, err)], RUN_TIME)
-            continue
-        run.log.append([entry_from_counts(spec.table, src.label, counts)], RUN_TIME)
-        current = spark.read.parquet(path)
-        start = max(start, (counts.get("max_id") or 0) + 1)
-    return current
+    inputs = [(src, read_table(spark, data_dir, src.table)
+               if src.enabled and path_exists(spark, table_path(data_dir, src.table)) else None)
+              for src in registered]
+    return load_sources(read_table(spark, data_dir, spec.table), inputs, spec, AS_OF,
+                        run.store, run.log, RUN_TIME)
 
 
 # -------------------------------------------------------- daily replays
