@@ -147,6 +147,8 @@ def load_fact(target: DataFrame, source_df: DataFrame, spec: TargetSpec,
     projected = stage(source_df.select("*", raw), spec, source, carry=[RAW, *carried])
     roles = spec.roles
     batch = latest_per_key(projected, roles.key, [roles.time, roles.hash], identity=RAW)
+    # The reduced batch feeds the lookups and the report of unmatched rows.
+    batch = staged(batch, staging, f"{spec.table}_reduced")
     unmatched = batch
     for lk in lookups:
         resolved = lookup_id(batch.drop(lk.as_col) if lk.as_col in batch.columns else batch,

@@ -20,6 +20,12 @@ LOADS = load_sql()
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_load_matches_sql_but_for_ids(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
+    if name == "contact_fact_load":
+        loaded = contacts.contact_fact_load(spark, data_dir)
+        assert_same(loaded.drop("person_contact_id"), data_dir, LOADS[name])
+        ids = [r.person_contact_id for r in loaded.collect()]
+        assert len(ids) == len(set(ids))
+        return
     loaded = getattr(person, name)(spark, data_dir)
     assert_same(loaded.drop("person_id"), data_dir, LOADS[name])
     dim = read_table(spark, data_dir, "dim_person")
