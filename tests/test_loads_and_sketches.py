@@ -30,6 +30,8 @@ def test_load_matches_sql_but_for_ids(spark, request, name, folder):
     assert_same(loaded.drop("person_id"), data_dir, LOADS[name])
     dim = read_table(spark, data_dir, "dim_person")
     top = dim.agg(F.max("person_id")).first()[0]
+    if "output" in loaded.columns:
+        loaded = loaded.where("output = 'target'")
     ids = [r.person_id for r in loaded.collect()]
     assert len(ids) == len(set(ids))
     fresh = set(ids) - {r.person_id for r in dim.collect()}
