@@ -110,3 +110,22 @@ def test_plain_loads_fail_on_repeated_keys(spark, small_dir):
     with pytest.raises(DuplicateKeys):
         latest_lines(lines, keep_latest=False)
     assert latest_lines(lines).count() > 0
+
+
+def test_salted_dimension_join_equals_plain_join(spark):
+    from martkit.operators.joins import dimension_join
+    # A hot key holds most of the fact rows; one key has two dimension rows.
+    fact = spark.range(3000).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hub")).otherwise((F.col("id") % 50).cast("string"))
+        .alias("k"), F.col("id").alias("v"))
+    dim = spark.createDataFrame([("hub", 1), ("3", 2), ("3", 3), ("7", 4)], "dk string, sid bigint")
+    expected = sorted(tuple(r) for r in fact.join(dim, fact.k == dim.dk, "left").collect())
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for how in ("inner", "left"):
+            got = dimension_join(fact, dim, "k", "dk", how, hot_rows=100, salts=8)
+            want = [r for r in expected if how == "left" or r[2] is not None]
+            assert sorted(tuple(r) for r in got.collect()) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
