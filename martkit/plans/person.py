@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from martkit.functions.batch import duplicate_keys, key_present, latest_per_key
 from martkit.functions.hashing import derive_hash, derive_key
 from martkit.functions.ids import assign_ids, next_id
+from martkit.functions.ordered import HAS_PREV, prev_name, with_previous
 from martkit.operators import scd
 from martkit.operators.constraints import check_constraints
 from martkit.operators.keyed import apply_deletes, delete_keys, upsert_rows
@@ -412,12 +413,17 @@ def person_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validity_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys whose versions overlap, leave gaps or have more than one open row."""
-    dim = read_table(spark, data_dir, "dim_person").where(F.col("data_key").isNotNull())
-    w = Window.partitionBy("data_key").orderBy("valid_from", "person_id")
-    prev_to = F.lag("valid_to").over(w)
-    has_prev = F.lag("person_id").over(w).isNotNull()
-    pairs = dim.select(
+    """Keys whose versions overlap, leave gaps or have more than one open row.
+
+    Each row is compared with the previous version of its key (by start,
+    then id) through a range-partitioned scan, so a key with many versions
+    spans many tasks.
+    """
+    dim = read_table(spark, data_dir, "dim_person").where(F.col("data_key").isNotNull()).select(
+        "data_key", "valid_from", "person_id", "valid_to")
+    rows = with_previous(dim, ["data_key"], ["valid_from", "person_id"], ["valid_to"])
+    prev_to, has_prev = F.col(prev_name("valid_to")), F.col(HAS_PREV)
+    pairs = rows.select(
         "data_key", F.col("valid_to").isNull().alias("is_open"),
         (has_prev & (prev_to.isNull() | (F.col("valid_from") <= prev_to))).alias("overlap"),
         (has_prev & prev_to.isNotNull() & (F.datediff("valid_from", prev_to) > 1)).alias("gap"))
@@ -473,24 +479,22 @@ def unhashed_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed updates that changed score or photo but kept the hash.
 
     A hash-gated load ignores them, so they are listed for follow-up.  Rows of
-    a key are compared with the previous row in source-time order.
+    a key are compared with the previous row in source-time order through a
+    range-partitioned scan, so a key with many rows spans many tasks.
     """
     person = read_table(spark, data_dir, "person").dropDuplicates().where(
         F.col("data_key").isNotNull())
     order = ["load_time", "arrived_at", "data_hash", "score", "photo_url"]
     rest = [c for c in person.columns if c not in order and c != "data_key"]
-    w = Window.partitionBy("data_key").orderBy(*[F.col(c).asc_nulls_first()
-                                                 for c in order + rest])
-    prev = {c: F.lag(c).over(w) for c in ("data_hash", "score", "photo_url")}
-    first = F.row_number().over(w) == 1
-    rows = person.select(
-        "data_key", "load_time", "arrived_at",
-        (~first & F.col("data_hash").isNotNull()
-         & (F.col("data_hash") == prev["data_hash"])).alias("_same_hash"),
+    rows = with_previous(person, ["data_key"], order + rest, ["data_hash", "score", "photo_url"])
+    prev = {c: F.col(prev_name(c)) for c in ("data_hash", "score", "photo_url")}
+    same_hash = (F.col(HAS_PREV) & F.col("data_hash").isNotNull()
+                 & (F.col("data_hash") == prev["data_hash"]))
+    out = rows.select(
+        "data_key", "load_time", "arrived_at", F.coalesce(same_hash, F.lit(False)).alias("_same"),
         (~F.col("score").eqNullSafe(prev["score"])).alias("score_changed"),
         (~F.col("photo_url").eqNullSafe(prev["photo_url"])).alias("photo_changed"))
-    return rows.where(F.coalesce(F.col("_same_hash"), F.lit(False))
-                      & (F.col("score_changed") | F.col("photo_changed"))).drop("_same_hash")
+    return out.where(F.col("_same") & (F.col("score_changed") | F.col("photo_changed"))).drop("_same")
 
 
 def repeat_rows(df: DataFrame, count_col: str, chunk: int = 10000) -> DataFrame:

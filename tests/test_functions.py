@@ -129,3 +129,18 @@ def test_salted_dimension_join_equals_plain_join(spark):
             assert sorted(tuple(r) for r in got.collect()) == want
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_previous_row_across_range_partitions(spark):
+    from pyspark.sql import Window
+    from martkit.functions.ordered import with_previous
+    # One hot key with many rows and a few small keys, spread over 16 ranges.
+    df = spark.range(2000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise((F.col("id") % 13).cast("string"))
+        .alias("k"), F.col("id").alias("t"), (F.col("id") * 7 % 11).cast("double").alias("v"))
+    got = with_previous(df, ["k"], ["t"], ["v", "t"], partitions=16)
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select("k", "t", "v", F.lag("v").over(w).alias("pv"), F.lag("t").over(w).alias("pt"))
+    g = sorted((r.k, r.t, r._prev_v, r._prev_t, r._has_prev) for r in got.collect())
+    e = sorted((r.k, r.t, r.pv, r.pt, r.pt is not None) for r in want.collect())
+    assert g == e
