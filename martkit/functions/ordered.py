@@ -77,3 +77,34 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         same_first.alias(HAS_PREV))
     out = inner.where(F.col(POS) > 1).unionByName(fixed)
     return out.drop(PID, POS, *["_lk_" + k for k in keys])
+
+
+def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+               name: str = "_max_before", partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the greatest ``value`` over rows of the same key that come
+    strictly earlier in ``order`` (null for a key's first row).
+
+    The order must be distinct within a key (aggregate ties first).  Rows are
+    range-partitioned by (key, order); a running maximum runs inside each
+    partition per key, and the maximum carried from earlier partitions comes
+    from a table of one row per (partition, key), where a key has at most one
+    row per partition.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    keys, order = list(keys), list(order)
+    sort = [F.col(c).asc_nulls_first() for c in keys + order]
+    ranged = df.repartitionByRange(n, *sort).select("*", F.spark_partition_id().alias(PID))
+    path = f"{new_run_dir(spark, 'ordered')}/rows"
+    ranged.write.parquet(path)
+    rows = spark.read.parquet(path)
+    inside = (Window.partitionBy(PID, *keys).orderBy(*[F.col(c) for c in order])
+              .rowsBetween(Window.unboundedPreceding, -1))
+    running = rows.withColumn("_inside", F.max(value).over(inside))
+    per = rows.groupBy(PID, *keys).agg(F.max(value).alias("_part_max"))
+    earlier = (Window.partitionBy(*keys).orderBy(PID)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carried = per.select(PID, *keys, F.max("_part_max").over(earlier).alias("_carried"))
+    out = running.join(carried, [PID, *keys], "left")
+    return out.withColumn(name, F.greatest("_inside", "_carried")).drop(
+        PID, "_inside", "_carried")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martkit.functions.batch import duplicate_keys, key_present, latest_per_key
 from martkit.functions.hashing import derive_hash, derive_key
 from martkit.functions.ids import assign_ids, next_id
-from martkit.functions.ordered import HAS_PREV, prev_name, with_previous
+from martkit.functions.ordered import HAS_PREV, max_before, prev_name, with_previous
 from martkit.operators import scd
 from martkit.operators.constraints import check_constraints
 from martkit.operators.keyed import apply_deletes, delete_keys, upsert_rows
@@ -452,14 +452,13 @@ def newer_arrivals(feed: DataFrame) -> DataFrame:
     arrived strictly earlier.
 
     Rows are first reduced to one per (key, arrival time) with map-side
-    combining; the running maximum then runs over those reduced rows.
+    combining; the running maximum then runs over those reduced rows as a
+    range-partitioned scan, so a key with many arrivals spans many tasks.
     """
     per_arrival = (feed.where(F.col("data_key").isNotNull())
                    .groupBy("data_key", "arrived_at").agg(F.max("load_time").alias("_lt")))
-    w = (Window.partitionBy("data_key").orderBy("arrived_at")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    return per_arrival.select("data_key", "arrived_at",
-                              F.max("_lt").over(w).alias("newer_load_time"))
+    running = max_before(per_arrival, ["data_key"], ["arrived_at"], "_lt", "newer_load_time")
+    return running.select("data_key", "arrived_at", "newer_load_time")
 
 
 def _with_newer(feed: DataFrame) -> DataFrame:

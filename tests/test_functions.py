@@ -144,3 +144,16 @@ def test_previous_row_across_range_partitions(spark):
     g = sorted((r.k, r.t, r._prev_v, r._prev_t, r._has_prev) for r in got.collect())
     e = sorted((r.k, r.t, r.pv, r.pt, r.pt is not None) for r in want.collect())
     assert g == e
+
+
+def test_max_before_across_range_partitions(spark):
+    from pyspark.sql import Window
+    from martkit.functions.ordered import max_before
+    df = spark.range(2000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise((F.col("id") % 13).cast("string"))
+        .alias("k"), F.col("id").alias("t"), (F.col("id") * 7919 % 1009).alias("v"))
+    got = max_before(df, ["k"], ["t"], "v", partitions=16)
+    w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.select("k", "t", F.max("v").over(w).alias("m"))
+    assert sorted((r.k, r.t, r._max_before) for r in got.collect()) == sorted(
+        (r.k, r.t, r.m) for r in want.collect())
