@@ -108,3 +108,31 @@ def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     out = running.join(carried, [PID, *keys], "left")
     return out.withColumn(name, F.greatest("_inside", "_carried")).drop(
         PID, "_inside", "_carried")
+
+
+def number_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                  name: str = "_no", partitions: int | None = None) -> DataFrame:
+    """Add ``name``: 1, 2, 3, ... in ``order`` within each key.
+
+    Like :func:`max_before`, a range-partitioned scan: rows are numbered
+    inside each partition per key, and each (partition, key) adds the count of
+    the key's rows in earlier partitions.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    keys, order = list(keys), list(order)
+    sort = [F.col(c).asc_nulls_first() for c in keys + order]
+    ranged = df.repartitionByRange(n, *sort).select("*", F.spark_partition_id().alias(PID))
+    path = f"{new_run_dir(spark, 'ordered')}/rows"
+    ranged.write.parquet(path)
+    rows = spark.read.parquet(path)
+    inside = Window.partitionBy(PID, *keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    numbered = rows.withColumn("_inside", F.row_number().over(inside))
+    per = rows.groupBy(PID, *keys).agg(F.count(F.lit(1)).alias("_part_rows"))
+    earlier = (Window.partitionBy(*keys).orderBy(PID)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carried = per.select(PID, *keys,
+                         F.coalesce(F.sum("_part_rows").over(earlier), F.lit(0)).alias("_carried"))
+    out = numbered.join(carried, [PID, *keys], "left")
+    return out.withColumn(name, (F.col("_inside") + F.col("_carried")).cast("int")).drop(
+        PID, "_inside", "_carried")

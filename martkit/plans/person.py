@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.batch import duplicate_keys, key_present, latest_per_key
 from martkit.functions.hashing import derive_hash, derive_key
 from martkit.functions.ids import assign_ids, next_id
-from martkit.functions.ordered import HAS_PREV, max_before, prev_name, with_previous
+from martkit.functions.ordered import (HAS_PREV, max_before, number_in_key, prev_name,
+                                      with_previous)
 from martkit.operators import scd
 from martkit.operators.constraints import check_constraints
 from martkit.operators.keyed import apply_deletes, delete_keys, upsert_rows
@@ -400,12 +401,11 @@ def person_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     dim = read_table(spark, data_dir, "dim_person").withColumn("origin", F.lit("dimension"))
     hist = read_table(spark, data_dir, "person_history").withColumn("origin", F.lit("history"))
     rows = dim.unionByName(hist).where(F.col("data_key").isNotNull())
-    # Number the distinct (key, time) pairs, so repeated rows and rows sharing
-    # a time never enter the per-key window, then join the numbers back.
+    # Number the distinct (key, time) pairs with a range-partitioned scan, so
+    # a key with many versions spans many tasks, then join the numbers back.
     times = rows.select("data_key", "load_time").distinct()
-    w = Window.partitionBy("data_key").orderBy("load_time")
-    numbered = times.select(F.col("data_key").alias("_k"), F.col("load_time").alias("_t"),
-                            F.row_number().over(w).cast("int").alias("version_no"))
+    numbered = number_in_key(times, ["data_key"], ["load_time"], "version_no").select(
+        F.col("data_key").alias("_k"), F.col("load_time").alias("_t"), "version_no")
     cond = (rows["data_key"] == numbered["_k"]) & rows["load_time"].eqNullSafe(numbered["_t"])
     return rows.join(numbered, cond).select(
         "origin", "person_id", "data_key", "data_hash", "title", "load_time", "valid_from",

@@ -157,3 +157,15 @@ def test_max_before_across_range_partitions(spark):
     want = df.select("k", "t", F.max("v").over(w).alias("m"))
     assert sorted((r.k, r.t, r._max_before) for r in got.collect()) == sorted(
         (r.k, r.t, r.m) for r in want.collect())
+
+
+def test_number_in_key_across_range_partitions(spark):
+    from pyspark.sql import Window
+    from martkit.functions.ordered import number_in_key
+    df = spark.range(2000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise((F.col("id") % 13).cast("string"))
+        .alias("k"), F.col("id").alias("t"))
+    got = number_in_key(df, ["k"], ["t"], partitions=16)
+    want = df.select("k", "t", F.row_number().over(Window.partitionBy("k").orderBy("t")).alias("n"))
+    assert sorted((r.k, r.t, r._no) for r in got.collect()) == sorted(
+        (r.k, r.t, r.n) for r in want.collect())
