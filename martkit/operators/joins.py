@@ -13,7 +13,9 @@ Every other key joins with salt 0, so the dimension is not multiplied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 1_000_000
@@ -45,16 +47,23 @@ def hot_keys(fact: DataFrame, key: str, hot_rows: int) -> DataFrame:
 
 def dimension_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                    how: str = "inner", hot_rows: int = DEFAULT_HOT_ROWS,
-                   salts: int = DEFAULT_SALTS) -> DataFrame:
+                   salts: int = DEFAULT_SALTS,
+                   also: Callable[[DataFrame, DataFrame], Column] | None = None) -> DataFrame:
     """``fact`` joined to ``dim`` on ``fact_key == dim_key`` (inner or left).
 
-    The result has the columns of both sides; ``dim_key`` is kept.
+    ``also(fact, dim)`` adds a condition on each pair, such as a validity
+    range; in a left join a fact row whose key matches only pairs failing it
+    still comes out once, with nulls.  The result has the columns of both
+    sides; ``dim_key`` is kept.
     """
     if how not in ("inner", "left"):
         raise ValueError("a dimension join is inner or left")
     limit = broadcast_limit(fact.sparkSession)
     if 0 <= estimated_bytes(dim) <= limit:
-        return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], how)
+        cond = fact[fact_key] == dim[dim_key]
+        if also is not None:
+            cond = cond & also(fact, dim)
+        return fact.join(F.broadcast(dim), cond, how)
     hot = F.broadcast(hot_keys(fact, fact_key, hot_rows))
     flagged = fact.join(hot, fact[fact_key] == hot["_hot"], "left")
     salt = F.when(F.col("_hot").isNotNull(),
@@ -66,4 +75,6 @@ def dimension_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     salted_dim = dim_flagged.withColumn("_dsalt", F.explode(copies)).drop("_hot")
     cond = ((salted_fact[fact_key] == salted_dim[dim_key])
             & (salted_fact["_salt"] == salted_dim["_dsalt"]))
+    if also is not None:
+        cond = cond & also(salted_fact, salted_dim)
     return salted_fact.join(salted_dim, cond, how).drop("_salt", "_dsalt")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.batch import latest_per_key
 from martkit.functions.calendar import day_of_week, month_name
+from martkit.operators.joins import dimension_join
 from martkit.operators.keyed import lookup_id
 from martkit.operators.scd import current_rows
 from martkit.plans.loads import (Lookup, counted_write, empty_like, entry_from_counts,
@@ -99,18 +100,20 @@ def lookup_contact_person_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_person_version_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each latest contact resolved to the person version valid on its run date.
 
-    An equi-join on the key with the validity range as a residual condition;
+    An equi-join on the key with the validity range as an extra condition
+    (broadcast or hot-key salted, see :func:`martkit.operators.joins.dimension_join`);
     unmatched contacts keep a null id.
     """
     contacts = latest_contacts(read_table(spark, data_dir, "person_contact")).select(
         "data_key", "person_key", "business_run_date")
     dim = read_table(spark, data_dir, "dim_person").where(F.col("data_key").isNotNull()).select(
         F.col("data_key").alias("_k"), "valid_from", "valid_to", "person_id")
-    d = F.col("business_run_date")
-    cond = ((contacts["person_key"] == dim["_k"]) & (dim["valid_from"] <= d)
-            & (dim["valid_to"].isNull() | (d <= dim["valid_to"])))
-    return contacts.join(dim, cond, "left").select("data_key", "person_key",
-                                                   "business_run_date", "person_id")
+    def valid_on_run_date(c, v):
+        d = c["business_run_date"]
+        return (v["valid_from"] <= d) & (v["valid_to"].isNull() | (d <= v["valid_to"]))
+
+    joined = dimension_join(contacts, dim, "person_key", "_k", "left", also=valid_on_run_date)
+    return joined.select("data_key", "person_key", "business_run_date", "person_id")
 
 
 def contact_star_summary(spark: SparkSession, data_dir: str) -> DataFrame:

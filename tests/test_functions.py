@@ -169,3 +169,25 @@ def test_number_in_key_across_range_partitions(spark):
     want = df.select("k", "t", F.row_number().over(Window.partitionBy("k").orderBy("t")).alias("n"))
     assert sorted((r.k, r.t, r._no) for r in got.collect()) == sorted(
         (r.k, r.t, r.n) for r in want.collect())
+
+
+def test_salted_join_with_range_condition(spark):
+    from martkit.operators.joins import dimension_join
+    fact = spark.range(2000).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hub")).otherwise(F.lit("x")).alias("k"),
+        (F.col("id") % 30).alias("day"))
+    dim = spark.createDataFrame([("hub", 0, 9, 1), ("hub", 10, None, 2), ("x", 5, 20, 3)],
+                                "dk string, lo int, hi int, sid int")
+
+    def within(f, d):
+        return (d["lo"] <= f["day"]) & (d["hi"].isNull() | (f["day"] <= d["hi"]))
+
+    plain = fact.join(dim, (fact.k == dim.dk) & within(fact, dim), "left")
+    expected = sorted((r.k, r.day, r.sid) for r in plain.collect())
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = dimension_join(fact, dim, "k", "dk", "left", hot_rows=100, salts=8, also=within)
+        assert sorted((r.k, r.day, r.sid) for r in got.collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
