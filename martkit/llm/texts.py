@@ -123,6 +123,12 @@ def windows(hashes: np.ndarray, text: np.ndarray, width: int) -> tuple[np.ndarra
     return mix(out[first]), first
 
 
+def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The slices of ``flat`` that begin at ``starts``, one after the other."""
+    ends = np.cumsum(lengths)
+    return flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
+
+
 def map_texts(docs: DataFrame, schema: str, fn: Callable[[Chunk], dict[str, np.ndarray]],
               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One output row per document: its id and the columns ``fn`` returns.
