@@ -102,8 +102,10 @@ def prototypes(texts: DataFrame, size: int) -> tuple[list[str], np.ndarray]:
 
     sums = (texts.select("lang", "text").mapInArrow(bundle, "lang string, at long, value double")
             .groupBy("lang", "at").agg(F.sum("value").alias("value")).toPandas())
+    if sums.empty:
+        return [], np.zeros((0, size))
     wide = sums.pivot(index="lang", columns="at", values="value").sort_index()
-    vectors = wide.to_numpy(float).reshape(len(wide), -1)
+    vectors = wide.to_numpy(float)
     return list(wide.index), vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
