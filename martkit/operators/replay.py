@@ -125,7 +125,7 @@ def _fold(policy: int, kcols: list[str]):
 
     def frame(out):
         df = pd.DataFrame(out, columns=[*kcols, *STATE_COLUMNS])
-        df["_ref"] = df["_ref"].astype("Int64")
+        df["_ref"] = pd.array(out["_ref"], dtype="Int64")
         return df
 
     def walk(batches):
@@ -183,7 +183,7 @@ def replay(target: DataFrame, batches: DataFrame, rules: MergeRules, policy: int
         is_t = kind == "t"
         return df.select(*[F.col(k).alias(kc) for k, kc in zip(keys, kcols)],
                          F.lit(kind).alias("_kind"),
-                         (F.col(id_col) if is_t else F.lit(None)).cast("bigint").alias("_ref"),
+                         (F.col(id_col) if is_t else F.lit(None)).cast("string").alias("_ref"),
                          F.col(roles.hash).cast("string").alias("_hash"),
                          (F.col(roles.valid_from) if is_t else F.lit(None)).cast("date").alias("_vf"),
                          (F.col(roles.valid_to) if is_t else F.lit(None)).cast("date").alias("_vt"),

@@ -24,6 +24,7 @@ from martkit.operators.scd import (IN_B, MergeRules, _aged, _changed, _new_keys,
 from martkit.operators.staging import stage
 from martkit.sources.schemas import LOAD_AUDIT
 from martkit.sources.sinks import TableStore
+from martkit.sources.tables import transform_source
 from martkit.spec import ACTION, LoadResult, SourceSpec, TargetSpec
 
 RAW = "_raw"
@@ -78,37 +79,58 @@ def load_target(target: DataFrame, source_df: DataFrame, spec: TargetSpec,
                  spec.scd_type, history)
 
 
+class SourceLoadError(RuntimeError):
+    """Some sources of a target could not be loaded; the others were."""
+
+    def __init__(self, table: str, failures: Sequence[tuple[str, Exception]]):
+        super().__init__(f"{table}: " + "; ".join(f"{label}: {err}" for label, err in failures))
+
+
 def load_sources(target: DataFrame, sources: Sequence[tuple[SourceSpec, DataFrame | None]],
                  spec: TargetSpec, as_of: dt.date, store: TableStore, log: "LoadLog",
-                 run_time: dt.datetime | None = None) -> DataFrame:
+                 run_time: dt.datetime | None = None, history: DataFrame | None = None) -> DataFrame:
     """Load several sources into one target in order, each through its own map.
 
     Disabled sources, and sources whose table is missing (``None``), are
-    skipped.  Each load runs on the previous one's written result, so the
-    last source applied wins on shared keys, and every plan stays one load
-    deep.  A failed source is logged and leaves the table as it was; the
-    next source still runs.  One audit row per source goes to ``log``.
+    skipped.  A source's query, if it has one, replaces the scan of its table
+    and may read the target.  Each load runs on the previous one's written
+    result, so the last source applied wins on shared keys, and every plan
+    stays one load deep.  SCD 4 and 5 start from ``history`` and write each new
+    state of it to ``store``.  One audit row per source goes to ``log``.  A
+    failed source leaves the table as it was and the next one still runs; at
+    the end :class:`SourceLoadError` names all that failed.
     """
     from martkit.functions.ids import next_id
     run_time = run_time or dt.datetime.combine(as_of, dt.time())
     current, start = target, next_id(target, spec.id_col)
     spark = target.sparkSession
+    failures: list[tuple[str, Exception]] = []
     for n, (src, source_df) in enumerate(sources, 1):
         if not src.enabled or source_df is None:
             continue
         version = f"v{n:04d}"
         try:
+            if src.transformation:
+                source_df = transform_source(
+                    spark, src.transformation, {src.table: source_df, spec.table: current},
+                    {"TARGET_DATA": spec.table, "HISTORY_DATA": spec.history_table or spec.table})
             batch = staged(prepare_batch(source_df, spec, src), store, spec.table, version)
             result = merge(current, batch,
                            MergeRules.for_target(spec, as_of, run_time, id_start=start),
-                           spec.scd_type)
+                           spec.scd_type, history)
+            archive = None if result.history is None else store.write_version(
+                result.history, spec.history_table or f"{spec.table}_history", version)
             path, counts = counted_write(result.rows, store, spec.table, version, spec.id_col)
         except Exception as err:
             log.append([failed_entry(spec.table, src.label, err)], run_time)
+            failures.append((src.label, err))
             continue
+        history = spark.read.parquet(archive) if archive else history
         log.append([entry_from_counts(spec.table, src.label, counts)], run_time)
         current = spark.read.parquet(path)
         start = max(start, (counts.get("max_id") or 0) + 1)
+    if failures:
+        raise SourceLoadError(spec.table, failures) from failures[0][1]
     return current
 
 
@@ -290,7 +312,7 @@ def entry_from_counts(target: str, source: str, counts: dict[str, int]) -> Audit
 
 
 def failed_entry(target: str, source: str, error: BaseException) -> AuditEntry:
-    return AuditEntry(target, source, FAILED, f"{type(error).__name__}: {error}"[:4000])
+    return AuditEntry(target, source, FAILED, f"{type(error).__name__}: {error}")
 
 
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:

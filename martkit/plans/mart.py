@@ -103,10 +103,12 @@ def mart_load(spark: SparkSession, data_dir: str, parallel: int = 4) -> DataFram
                     batch = staged(prepare_batch(source_df, spec, src), run.store, name, version)
                     result = scd.merge(target, batch, MergeRules.for_target(spec, AS_OF, RUN_TIME),
                                        spec.scd_type, history)
-                if result.history is not None:
-                    hpath = run.store.write_version(result.history, spec.history_table, version)
-                    current[spec.history_table] = spark.read.parquet(hpath)
+                hpath = None if result.history is None else run.store.write_version(
+                    result.history, spec.history_table, version)
                 path, counts = counted_write(result.rows, run.store, name, version)
+                # Both tables move on together, once both are written.
+                if hpath:
+                    current[spec.history_table] = spark.read.parquet(hpath)
                 current[name] = spark.read.parquet(path)
                 entries.append(entry_from_counts(name, src.label, counts))
             except Exception as err:

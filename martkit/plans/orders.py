@@ -110,10 +110,9 @@ def table_sizes_by_scd_type(spark: SparkSession, batches: Sequence[tuple[dt.date
         if scd_type in (3, 6):
             elements = spark.read.parquet(final_path).agg(
                 F.sum(F.coalesce(F.size("history"), F.lit(0)))).first()[0] or 0
-        padded = (sizes + [0, 0, 0])[:3]
-        rows.append((scd_type, *padded, int(history_rows), int(elements)))
-    return spark.createDataFrame(rows, "scd_type int, rows_b1 bigint, rows_b2 bigint, "
-                                       "rows_b3 bigint, history_rows bigint, "
+        rows.append((scd_type, *sizes, int(history_rows), int(elements)))
+    by_batch = "".join(f"rows_b{n} bigint, " for n in range(1, len(batches) + 1))
+    return spark.createDataFrame(rows, f"scd_type int, {by_batch}history_rows bigint, "
                                        "history_elements bigint")
 
 

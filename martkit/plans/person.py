@@ -187,7 +187,8 @@ def _registered_sources_load(spark: SparkSession, data_dir: str, spec: TargetSpe
                if src.enabled and path_exists(spark, table_path(data_dir, src.table)) else None)
               for src in registered]
     return load_sources(read_table(spark, data_dir, spec.table), inputs, spec, AS_OF,
-                        run.store, run.log, RUN_TIME)
+                        run.store, run.log, RUN_TIME,
+                        read_table(spark, data_dir, "person_history") if spec.scd_type in (4, 5) else None)
 
 
 # -------------------------------------------------------- daily replays

@@ -28,7 +28,7 @@ from martkit.plans.person import person_spec
 from martkit.session import new_run_dir
 from martkit.sources.schemas import CTRL_LOG, FACT_CONTACT, PERSON, PERSON_CONTACT, struct
 from martkit.sources.sinks import TableStore
-from martkit.sources.tables import read_table
+from martkit.sources.tables import read_table, table_path
 from martkit.spec import Roles
 from martkit.streaming.stream_load import DAY, StreamTableLoader, file_stream, run_stream
 
@@ -40,14 +40,26 @@ USER_DIM = struct("user_sk bigint, user_id bigint, event_type string, value doub
 USER_COLUMNS = [f.name for f in USER_DIM.fields if f.name != "data_hash"]
 
 
-def _source(data_dir: str, source_dir: str | None, table: str) -> tuple[str, str | None]:
-    return (source_dir, None) if source_dir else (data_dir, f"{table}.parquet")
+# Events without a time belong to no day.  They are applied before all others.
+NO_DAY = dt.date(1900, 1, 1)
+
+
+def _source(data_dir: str, source_dir: str | None, table: str) -> str:
+    """Where a stream reads: a landing folder, or the table itself, which is one
+    file or a folder of part files."""
+    return source_dir or table_path(data_dir, table)
 
 
 def _writer(store: TableStore, table: str, id_col: str | None):
     return lambda rows, version: counted_write(rows, store, table, version, id_col)[0]
 
 
+def _latest(store: TableStore, table: str, initial: DataFrame) -> DataFrame:
+    """The table after the last micro-batch, or as it started if there was none."""
+    found = store.read_latest(table)
+    return initial if found is None else found
+
+
 def person_stream_load_scd1(spark: SparkSession, data_dir: str, source_dir: str | None = None,
                             run_dir: str | None = None, max_files: int | None = None
                             ) -> DataFrame:
@@ -64,12 +76,13 @@ def person_stream_load_scd1(spark: SparkSession, data_dir: str, source_dir: str
         batch = stage(reduced, spec, carry=[DAY])
         return replay(current, batch, rules, 1).final_rows()
 
-    handler = StreamTableLoader(store, "dim_person", read_table(spark, data_dir, "dim_person"),
+    initial = read_table(spark, data_dir, "dim_person")
+    handler = StreamTableLoader(store, "dim_person", initial,
                                 F.to_date("arrived_at"), load, _writer(store, "dim_person", None))
-    path, glob = _source(data_dir, source_dir, "person")
-    run_stream(file_stream(spark, path, PERSON, glob, max_files), handler,
+    path = _source(data_dir, source_dir, "person")
+    run_stream(file_stream(spark, path, PERSON, max_files=max_files), handler,
                f"{store.root}/_checkpoint")
-    return store.read_latest("dim_person")
+    return _latest(store, "dim_person", initial)
 
 
 def contact_stream_load(spark: SparkSession, data_dir: str, source_dir: str | None = None,
@@ -95,10 +108,10 @@ def contact_stream_load(spark: SparkSession, data_dir: str, source_dir: str | No
     initial = spark.createDataFrame([], FACT_CONTACT)
     handler = StreamTableLoader(store, "fact_contact", initial, F.to_date("arrived_at"), load,
                                 _writer(store, "fact_contact", None))
-    path, glob = _source(data_dir, source_dir, "person_contact")
-    run_stream(file_stream(spark, path, PERSON_CONTACT, glob, max_files), handler,
+    path = _source(data_dir, source_dir, "person_contact")
+    run_stream(file_stream(spark, path, PERSON_CONTACT, max_files=max_files), handler,
                f"{store.root}/_checkpoint")
-    return store.read_latest("fact_contact")
+    return _latest(store, "fact_contact", initial)
 
 
 def user_batch(events: DataFrame, keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
@@ -131,12 +144,15 @@ def events_user_stream_load(spark: SparkSession, data_dir: str, source_dir: str
         return replay(current, user_batch(rows, (DAY, "user_id")), USER_RULES, 1).final_rows()
 
     initial = spark.createDataFrame([], USER_DIM)
-    handler = StreamTableLoader(store, "dim_user", initial, F.to_date("ts"), load,
+    handler = StreamTableLoader(store, "dim_user", initial, F.coalesce(F.to_date("ts"), F.lit(NO_DAY)), load,
                                 _writer(store, "dim_user", None))
-    path, glob = _source(data_dir, source_dir, "events")
-    run_stream(file_stream(spark, path, EVENTS, glob, max_files), handler,
+    path = _source(data_dir, source_dir, "events")
+    run_stream(file_stream(spark, path, EVENTS, max_files=max_files), handler,
                f"{store.root}/_checkpoint")
-    return store.read_latest("dim_user").select(*USER_COLUMNS)
+    users = _latest(store, "dim_user", initial)
+    known = F.col("valid_from") != F.lit(NO_DAY)
+    return users.withColumns({c: F.when(known, F.col(c)) for c in ("created_at", "valid_from")}
+                             ).select(*USER_COLUMNS)
 
 
 def load_log_stream_monitor(spark: SparkSession, data_dir: str, source_dir: str | None = None,
@@ -149,8 +165,8 @@ def load_log_stream_monitor(spark: SparkSession, data_dir: str, source_dir: str
     micro-batch writes the complete current counts as a new version.
     """
     store = TableStore(spark, run_dir or new_run_dir(spark, "load_log_stream_monitor"))
-    path, glob = _source(data_dir, source_dir, "ctrl_log")
-    counts = log_summary(file_stream(spark, path, CTRL_LOG, glob, max_files))
+    path = _source(data_dir, source_dir, "ctrl_log")
+    counts = log_summary(file_stream(spark, path, CTRL_LOG, max_files=max_files))
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         store.write_version(batch, "log_summary", f"{batch_id:010d}")
