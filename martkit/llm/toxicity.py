@@ -45,7 +45,7 @@ def word_features(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     """
     chunk = _fold_case(chunk)
     starts, ends = chunk.spans(_GAP)
-    slots = np.zeros((1 + len(PREFIXES), len(starts)), np.int64)
+    slots = np.zeros((1 + len(PREFIXES), len(starts)), np.int32)
     slots[0] = chunk.hashes(starts, ends) >> np.uint64(64 - BITS)
     for i, n in enumerate(PREFIXES, 1):
         longer = np.flatnonzero(ends - starts > n)
@@ -114,7 +114,7 @@ class ToxicityModel:
         """Probability that each word is toxic."""
         if not len(text):
             return np.zeros(0)
-        total = self.bias + self.weights[slots].sum(0)
+        total = self.bias + sum(self.weights[row] for row in slots)
         ahead, behind = forward_backward(np.exp(np.clip(total, -30, 30)), text, self.ties)
         odds = ahead * behind
         return odds / (1 + odds)
@@ -132,18 +132,23 @@ def document_evidence(text: np.ndarray, words: np.ndarray, marginals: np.ndarray
                      np.log1p(distinct)])
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
+def _logistic(x: np.ndarray, y: np.ndarray, share: float, ridge: float = 0.1) -> np.ndarray:
+    """Weights of a logistic model; ``share`` is how many of all rows have y = 1."""
     w = np.zeros(len(x))
+    each = np.where(y == 1, share / y.mean(), (1 - share) / (1 - y.mean()))
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(w @ x, -30, 30)))
-        hessian = (x * (p * (1 - p))) @ x.T + ridge * np.eye(len(x))
-        w += np.linalg.solve(hessian, x @ (y - p) - ridge * w)
+        hessian = (x * (each * p * (1 - p))) @ x.T + ridge * np.eye(len(x))
+        w += np.linalg.solve(hessian, x @ (each * (y - p)) - ridge * w)
     return w
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 30) -> ToxicityModel:
-    """Learn from texts and their labels (1: toxic)."""
-    parts, rows = [], 0
+def fit(texts: pa.Array, toxic: np.ndarray, share: float | None = None, rounds: int = 30) -> ToxicityModel:
+    """Learn from texts and their labels (1: toxic).
+
+    ``share`` is the share of toxic documents among all, if not that of the sample.
+    """
+    parts = []
     for chunk in chunks(texts):
         text, _, _, slots = word_features(chunk)
         parts.append((text + chunk.row, slots))
@@ -153,26 +158,31 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 30) -> ToxicityModel:
                              np.array([min(base, -1.0) if not toxic.all() else base, 0, 0, 0]))
     text = np.concatenate([p[0] for p in parts])
     slots = np.concatenate([p[1] for p in parts], axis=1)
+    del parts
     rows = len(toxic)
     in_toxic = toxic[text] == 1
 
     # Copied passages count once: a word is new if no earlier text has it between
     # the same neighbours.
-    around = np.roll(slots[0], 1) << 40 ^ slots[0] << 20 ^ np.roll(slots[0], -1)
+    own = slots[0].astype(np.int64)
+    around = np.roll(own, 1) << 40 ^ own << 20 ^ np.roll(own, -1)
     new = np.zeros(len(text), bool)
     new[np.unique(around, return_index=True)[1]] = True
+    del own, around
 
     # Words to learn from: how much more often each feature occurs in toxic
     # documents, and in how many of them.
     size = 1 << BITS
-    bad = np.bincount(slots[:, in_toxic & new].ravel(), minlength=size)
-    good = np.bincount(slots[:, ~in_toxic & new].ravel(), minlength=size)
-    lift = np.log((bad + 0.1) / (in_toxic.sum() + 1)) - np.log((good + 0.5) / ((~in_toxic).sum() + 1))
-    seen = np.unique(slots[:, in_toxic & new] * rows + text[in_toxic & new])
-    spread = np.bincount(seen // rows, minlength=size)
+    count = lambda at: sum(np.bincount(row[at], minlength=size) for row in slots)
+    bad, good = count(in_toxic & new), count(~in_toxic & new)
+    lift = np.log((bad + 0.1) / (in_toxic.sum() + 1)) - np.log((good + 1.2) / ((~in_toxic).sum() + 1))
+    spread = np.zeros(size, np.int64)
+    for row in slots:
+        seen = np.unique(row[in_toxic & new].astype(np.int64) * rows + text[in_toxic & new])
+        spread += np.bincount(seen // rows, minlength=size)
     strong = (lift > np.log(12)) & (spread >= max(3, 0.01 * toxic.sum()))
     strong[0] = False
-    tags = in_toxic & strong[slots].any(0)
+    tags = in_toxic & np.logical_or.reduce([strong[row] for row in slots])
 
     # Weights by gradient steps on the likelihood of the tags.  Only features
     # that occur in toxic documents, and at least three times, get one.
@@ -181,8 +191,10 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 30) -> ToxicityModel:
     kept = np.flatnonzero(usable)
     number = np.zeros(size, np.int64)
     number[kept] = np.arange(len(kept))
-    at = np.nonzero(usable[slots])
-    feature, word = number[slots[at]], at[1]
+    del bad, good, lift, spread, strong
+    uses = [np.flatnonzero(usable[row]) for row in slots]
+    word = np.concatenate(uses)
+    feature = np.concatenate([number[row[at]] for row, at in zip(slots, uses)])
     weights, bias, ties = np.zeros(len(kept)), np.log((tags.sum() + 1) / (len(tags) + 1)), np.zeros((2, 2))
     pace, tie_pace = np.full(len(kept), 1e-2), np.full((2, 2), 1e-2)
     same = text[1:] == text[:-1]
@@ -201,14 +213,15 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 30) -> ToxicityModel:
         slope = wanted - (joint / joint.sum((0, 1))).sum(2) - 0.01 * ties
         tie_pace += slope ** 2
         ties += 0.2 * slope / np.sqrt(tie_pace)
+    del feature, word
     table = np.zeros(size, np.float32)
     table[kept] = weights
     model = ToxicityModel(table, float(bias), np.exp(ties), np.zeros(4))
     evidence = document_evidence(text, slots[0], model.marginals(text, slots), rows)
-    return ToxicityModel(model.weights, model.bias, model.ties, _logistic(evidence, toxic))
+    return ToxicityModel(model.weights, model.bias, model.ties, _logistic(evidence, toxic, toxic.mean() if share is None else share))
 
 
-def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = 1500, sample_chars: int = 20_000,
+def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = 800, sample_chars: int = 8_000,
           id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Learn from at most ``sample_rows`` labelled documents of each class
     outside fold 0 of 5, each of at most ``sample_chars`` characters.
@@ -216,15 +229,15 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = 1500, sample_ch
     The two bounds are what the driver may have to hold.
     """
     ids = with_label(docs.where(fold(id_col, 5) != 0).select(id_col), labels, "toxic", id_col)
-    chosen = None
-    for label in (0, 1):
-        part = ids.where(F.col("label") == label).orderBy(F.xxhash64(id_col), id_col).limit(sample_rows)
-        chosen = part if chosen is None else chosen.unionByName(part)
+    share = ids.agg(F.avg("label")).first()[0]
+    clean, bad = (ids.where(F.col("label") == label).orderBy(F.xxhash64(id_col), id_col).limit(sample_rows)
+                  for label in (0, 1))
+    chosen = clean.unionByName(bad)
     texts = docs.select(id_col, F.col(text_col).cast("string").alias("text"))
     rows = (texts.where(F.length("text") <= sample_chars).join(F.broadcast(chosen), id_col)
             .select(id_col, "text", "label").toArrow().sort_by(id_col))
     column = pa.concat_arrays(rows["text"].chunks) if len(rows) else pa.array([], pa.string())
-    return fit(column, rows["label"].to_numpy().astype(np.int64))
+    return fit(column, rows["label"].to_numpy().astype(np.int64), share)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5,
