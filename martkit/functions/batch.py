@@ -32,7 +32,7 @@ def drop_exact_repeats(df: DataFrame) -> DataFrame:
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                   identity: str | None = None) -> DataFrame:
+                   identity: str | None = None, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per non-null key: the greatest by ``order``, nulls lowest.
 
     Remaining ties are broken by the other columns, so the choice is the same
@@ -40,9 +40,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     once.  Exact repeats need no separate pass for keyed rows, because only
     one row per key survives.  ``identity`` names a column that tells rows
     apart only for that distinct step (such as the raw source row behind a
-    staged row); it is dropped from the result.
+    staged row); it is dropped from the result.  ``columns`` names the only
+    columns to return: keyed rows then carry just those and the order columns
+    through the shuffle, and ties are broken by them alone.
     """
     keys = list(keys)
+    if columns is not None:
+        unkeyed = df.where(~key_present(keys)).dropDuplicates().select(*columns)
+        narrow = df.select(*[c for c in df.columns if c in {*keys, *order, *columns}])
+        return _latest_keyed(narrow, keys, order).select(*columns).unionByName(unkeyed)
     if identity is not None:
         keyed_in = df.drop(identity)
         unkeyed = df.where(~key_present(keys)).dropDuplicates().drop(identity)

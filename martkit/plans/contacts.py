@@ -45,9 +45,9 @@ def contact_fact_spec() -> TargetSpec:
                       id_col="person_contact_id", defaults=CONTACT_DEFAULTS)
 
 
-def latest_contacts(contacts: DataFrame) -> DataFrame:
-    """The latest row per contact key (null keys all kept, exact repeats once)."""
-    return latest_per_key(contacts, ["data_key"], ["load_time", "data_hash"])
+def latest_contacts(contacts: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the latest row per contact key (null keys all kept, exact repeats once)."""
+    return latest_per_key(contacts, ["data_key"], ["load_time", "data_hash"], columns=columns)
 
 
 def person_lookup(dim: DataFrame) -> Lookup:
@@ -104,8 +104,8 @@ def contact_person_version_lookup(spark: SparkSession, data_dir: str) -> DataFra
     (broadcast or hot-key salted, see :func:`martkit.operators.joins.dimension_join`);
     unmatched contacts keep a null id.
     """
-    contacts = latest_contacts(read_table(spark, data_dir, "person_contact")).select(
-        "data_key", "person_key", "business_run_date")
+    contacts = latest_contacts(read_table(spark, data_dir, "person_contact"),
+                               "data_key", "person_key", "business_run_date")
     dim = read_table(spark, data_dir, "dim_person").where(F.col("data_key").isNotNull()).select(
         F.col("data_key").alias("_k"), "valid_from", "valid_to", "person_id")
     def valid_on_run_date(c, v):
@@ -118,7 +118,8 @@ def contact_person_version_lookup(spark: SparkSession, data_dir: str) -> DataFra
 
 def contact_star_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest contacts per platform type and month: count, internal count, mean score."""
-    contacts = latest_contacts(read_table(spark, data_dir, "person_contact"))
+    contacts = latest_contacts(read_table(spark, data_dir, "person_contact"), "platform_id",
+                               "business_run_date", "internal_contact", "relationship_score")
     # The platform list is a fixed, tiny reference table.
     platform = F.broadcast(read_table(spark, data_dir, "platform").select(
         F.col("platform_id").alias("_pid"), "platform_type").dropDuplicates(["_pid"]))
@@ -137,7 +138,7 @@ def contacts_by_organization(spark: SparkSession, data_dir: str) -> DataFrame:
     Contacts are first counted per person key, so the hub person reaches the
     join as one row.
     """
-    contacts = latest_contacts(read_table(spark, data_dir, "person_contact"))
+    contacts = latest_contacts(read_table(spark, data_dir, "person_contact"), "person_key")
     per_person = contacts.groupBy("person_key").agg(F.count(F.lit(1)).alias("n"))
     dim = current_rows(read_table(spark, data_dir, "dim_person"), PERSON_ROLES).where(
         F.col("data_key").isNotNull()).select(F.col("data_key").alias("_k"), "organization_id")
@@ -147,6 +148,36 @@ def contacts_by_organization(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("person_key").alias("persons"))
 
 
+def organization_relationship_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest contacts between each pair of organizations, from person to contact.
+
+    Contacts are summed per pair of persons before the person dimension is
+    joined to either side; names are added to the finished pairs.
+    """
+    columns = ["person_key", "contact_key", "relationship_score"]
+    contacts = latest_per_key(read_table(spark, data_dir, "person_contact"), ["data_key"],
+                              ["load_time", "data_hash", *columns], columns=columns)
+    score = F.col("relationship_score")
+    known = F.when(~F.isnan(score), score)
+    pairs = contacts.groupBy("person_key", "contact_key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(known).alias("total"), F.count(known).alias("scores"))
+    dim = (current_rows(read_table(spark, data_dir, "dim_person"), PERSON_ROLES)
+           .where(F.col("data_key").isNotNull()).groupBy("data_key")
+           .agg(F.max(F.struct("person_id", "organization_id"))["organization_id"].alias("_org")))
+    for side in ("person", "contact"):
+        pairs = lookup_id(pairs, dim, (f"{side}_key", "data_key"), "_org", f"{side}_organization_id", "left")
+    matrix = pairs.groupBy("person_organization_id", "contact_organization_id").agg(
+        F.sum("n").alias("contacts"), F.count_distinct("person_key").alias("persons"),
+        F.try_divide(F.sum("total"), F.sum("scores")).alias("mean_score"))
+    names = read_table(spark, data_dir, "organization").dropDuplicates(["organization_id"])
+    for side in ("person", "contact"):
+        matrix = matrix.join(names.select(F.col("organization_id").alias(f"{side}_organization_id"),
+                                          F.col("organization_name").alias(f"{side}_organization")),
+                             f"{side}_organization_id", "left")
+    return matrix.select("person_organization_id", "contact_organization_id", "person_organization",
+                         "contact_organization", "contacts", "persons", "mean_score")
+
+
 def top_connected_persons(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` persons with the most distinct contacts (ties by key bytes)."""
     contacts = read_table(spark, data_dir, "person_contact")
@@ -175,7 +206,8 @@ def approx_distinct_contacts_per_platform(spark: SparkSession, data_dir: str) ->
 
 def relationship_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of score per platform (latest contacts)."""
-    contacts = latest_contacts(read_table(spark, data_dir, "person_contact"))
+    contacts = latest_contacts(read_table(spark, data_dir, "person_contact"), "platform_id",
+                               "relationship_score")
     score = F.col("relationship_score")
     scores = contacts.where(score.isNotNull() & ~F.isnan(score))
     return scores.groupBy("platform_id").agg(
@@ -186,7 +218,7 @@ def relationship_score_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def contacts_by_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest contacts per business run date with the date's calendar attributes."""
-    contacts = latest_contacts(read_table(spark, data_dir, "person_contact"))
+    contacts = latest_contacts(read_table(spark, data_dir, "person_contact"), "business_run_date")
     per_day = (contacts.where(F.col("business_run_date").isNotNull())
                .groupBy("business_run_date").agg(F.count(F.lit(1)).alias("contacts")))
     d = F.col("business_run_date")

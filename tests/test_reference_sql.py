@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import pytest
 
-from martkit.plans import contacts, control, orders, person, snapshots
+from martkit.plans import contacts, control, orders, periods, person, snapshots
 from martkit.plans.sql import reference_sql
 from martkit.streaming import jobs as streams
 from tests.compare import assert_same
 
-MODULES = (person, contacts, control, snapshots, orders, streams)
+MODULES = (person, contacts, control, snapshots, orders, periods, streams)
 
 
 def job(name: str):
