@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,21 +28,22 @@ from martkit.sources.tables import transform_source
 from martkit.spec import ACTION, LoadResult, SourceSpec, TargetSpec
 
 RAW = "_raw"
+MATCH = "_match"
 
 SUCCEEDED = "SUCCEDDED"   # the load log's status text, spelled as the log stores it
 FAILED = "FAILED"
 
 
 def prepare_batch(source_df: DataFrame, spec: TargetSpec, source: SourceSpec | None = None,
-                  on_duplicate: str = "latest") -> DataFrame:
+                  on_duplicate: str = "latest", carry: Sequence[str] = ()) -> DataFrame:
     """Stage a source for ``spec`` and reduce it to one row per key.
 
     Exact repeats are judged on the raw source rows, so two source rows that
     differ only in columns the load does not read both survive when their key
-    is null.
+    is null.  ``carry`` names source columns to keep beside the loaded ones.
     """
     raw = F.struct(*[F.col(c) for c in source_df.columns]).alias(RAW)
-    projected = stage(source_df.select("*", raw), spec, source, carry=[RAW])
+    projected = stage(source_df.select("*", raw), spec, source, carry=[RAW, *carry])
     roles = spec.roles
     if on_duplicate == "latest":
         return latest_per_key(projected, roles.key, [roles.time, roles.hash], identity=RAW)
@@ -158,17 +159,15 @@ def load_fact(target: DataFrame, source_df: DataFrame, spec: TargetSpec,
     """Load a fact with the same hash-gated merge, resolving dimension ids first.
 
     The batch is reduced per fact key before the lookups, so a hot dimension
-    key multiplies at most one row per fact key.  The merge key becomes the
-    fact key plus the resolved ids, so a fact row resolved to two dimension
-    rows keeps one row for each.  Returns the load and the batch rows that
-    found no dimension row (for the load report).
+    key multiplies at most one row per fact key.  Facts match on their own key,
+    so a dimension row that got a new id since the last load updates its facts
+    in place.  Only a fact key that resolves to several dimension rows also
+    matches on the resolved ids, which keeps one row for each.  Returns the load
+    and the batch rows that found no dimension row (for the load report).
     """
     spec.validate()
     carried = [lk.source_col for lk in lookups if lk.source_col not in spec.loaded_columns]
-    raw = F.struct(*[F.col(c) for c in source_df.columns]).alias(RAW)
-    projected = stage(source_df.select("*", raw), spec, source, carry=[RAW, *carried])
-    roles = spec.roles
-    batch = latest_per_key(projected, roles.key, [roles.time, roles.hash], identity=RAW)
+    batch = prepare_batch(source_df, spec, source, on_duplicate, carried)
     # The reduced batch feeds the lookups and the report of unmatched rows.
     batch = staged(batch, staging, f"{spec.table}_reduced")
     unmatched = batch
@@ -180,17 +179,27 @@ def load_fact(target: DataFrame, source_df: DataFrame, spec: TargetSpec,
         batch = resolved
     batch = batch.select(*[c for c in batch.columns if c not in carried or c in spec.loaded_columns])
     batch = staged(batch, staging, spec.table)
-    keyed = TargetSpec(**{**spec.__dict__,
-                          "roles": _extend_key(spec, [lk.as_col for lk in lookups])})
-    result = merge(target, batch, MergeRules.for_target(keyed, as_of, run_time),
-                   spec.scd_type, history)
+    keys = list(spec.roles.key)
+    ids = [lk.as_col for lk in lookups if lk.as_col not in keys]
+    several = (batch.where(key_present(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+               .where("_rows > 1").drop("_rows"))
+    matching = replace(spec, roles=replace(spec.roles, key=(*keys, MATCH)))
+    result = merge(_with_match(target, several, keys, ids), _with_match(batch, several, keys, ids),
+                   MergeRules.for_target(matching, as_of, run_time), spec.scd_type, history)
+    result.rows = result.rows.drop(MATCH)
     return result, unmatched
 
 
-def _extend_key(spec: TargetSpec, extra: Sequence[str]):
-    from dataclasses import replace
-    return replace(spec.roles, key=tuple(spec.roles.key) + tuple(c for c in extra
-                                                                 if c not in spec.roles.key))
+def _with_match(df: DataFrame, several: DataFrame, keys: list[str], ids: list[str]) -> DataFrame:
+    """Add what rows must share besides their key: the ids, for keys in ``several``.
+
+    Rows without a key match nothing and stay out of the join.
+    """
+    no_ids = F.lit("")
+    marked = df.where(key_present(keys)).join(several.withColumn("_several", F.lit(True)), keys, "left")
+    shared = F.to_json(F.struct(*ids)) if ids else no_ids
+    marked = marked.select(*df.columns, F.when(F.col("_several"), shared).otherwise(no_ids).alias(MATCH))
+    return marked.unionByName(df.where(~key_present(keys)).withColumn(MATCH, no_ids))
 
 
 # -------------------------------------------------------------- dry runs

@@ -1,6 +1,7 @@
 """A whole mart run, driven by the registries.
 
-Targets load in the planned order (dimensions, then facts, each by integer
+The platform and organization dimensions are rebuilt from their sources first.
+Registered targets load in the planned order (dimensions, then facts, each by integer
 priority), each by its registered SCD type from its enabled sources in
 registration order.  Facts resolve persons against the dimension as this run
 left it.  A target that cannot run, or fails, is logged as failed and keeps
@@ -11,17 +12,20 @@ independent Spark jobs; the driver only sequences them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martkit.operators import scd
 from martkit.operators.scd import MergeRules
+from martkit.operators.snapshots import snapshot_dimension
 from martkit.plans.contacts import CONTACT_DEFAULTS, person_lookup
 from martkit.plans.loads import (AuditEntry, FAILED, counted_write, entry_from_counts,
                                  failed_entry, load_fact, prepare_batch, staged)
 from martkit.plans.person import AS_OF, PERSON_DEFAULTS, RUN_TIME, Run
 from martkit.plans.registry import load_order, registered_specs, target_spec
-from martkit.sources.schemas import DIM_PERSON, FACT_CONTACT
+from martkit.sources.schemas import DIM_PERSON, FACT_CONTACT, ORGANIZATION, PLATFORM
 from martkit.sources.sinks import path_exists
 from martkit.sources.tables import read_table, table_path, transform_source
+from martkit.spec import ACTION
 
 
 def _existing(spark: SparkSession, data_dir: str, table: str | None):
@@ -50,15 +54,32 @@ def _chains(steps, specs) -> list[list]:
     return [c[1] for c in chains]
 
 
-def mart_load(spark: SparkSession, data_dir: str, parallel: int = 4) -> DataFrame:
+SNAPSHOTS = (("dim_platform", "platform", PLATFORM), ("dim_organization", "organization", ORGANIZATION))
+
+
+def _refresh_snapshot(run: Run, data_dir: str, target: str, source: str, schema) -> AuditEntry:
+    """Rebuild one snapshot dimension; a failure is reported in the log row."""
+    try:
+        rows = snapshot_dimension(read_table(run.spark, data_dir, source), schema)
+        _, counts = counted_write(rows.withColumn(ACTION, F.lit("insert")), run.store, target, "v0001")
+        return entry_from_counts(target, source, counts)
+    except Exception as err:
+        return failed_entry(target, source, err)
+
+
+def mart_load(spark: SparkSession, data_dir: str, parallel: int = 4,
+              target_type: str | None = None) -> DataFrame:
     """Load every registered target; returns the run's load log rows.
 
-    Dimensions load before facts.  Within a tier, targets that share no table
+    ``target_type`` (``DIM`` or ``FACT``) limits the run to targets of that
+    type.  Dimensions load before facts.  Within a tier, targets that share no table
     load concurrently (up to ``parallel`` at once); the log rows are appended
     in planned order at the end.
     """
     from concurrent.futures import ThreadPoolExecutor
 
+    if target_type not in (None, "DIM", "FACT"):
+        raise ValueError(f"unknown target type {target_type!r}")
     ctrl_target = read_table(spark, data_dir, "ctrl_target")
     ctrl_source = read_table(spark, data_dir, "ctrl_source")
     plan = load_order(ctrl_target, ctrl_source).orderBy("load_position").collect()
@@ -118,11 +139,14 @@ def mart_load(spark: SparkSession, data_dir: str, parallel: int = 4) -> DataFram
         for step in chain:
             load_target(step)
 
-    for tier in ("DIM", "FACT"):
+    entries = []
+    if target_type != "FACT":
+        entries = [_refresh_snapshot(run, data_dir, *dimension) for dimension in SNAPSHOTS]
+    for tier in ("DIM", "FACT") if target_type is None else (target_type,):
         steps = [s for s in plan if s["target_type"] == tier]
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             list(pool.map(run_chain, _chains(steps, specs)))
-    entries = [e for pos in sorted(logged) for e in logged[pos]]
+    entries += [e for pos in sorted(logged) for e in logged[pos]]
     if entries:
         run.log.append(entries, RUN_TIME)
     return run.log.read()

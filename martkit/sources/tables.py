@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -55,6 +56,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, strict: bool = Tru
     return read_source(spark, table_path(data_dir, name), schema, name)
 
 
+_VIEWS = threading.Lock()  # temporary views belong to the session, which loads share
 _PLACEHOLDER = re.compile(r"\{\{\s*([A-Za-z_]+)\s*\}\}")
 
 
@@ -66,10 +68,9 @@ def transform_source(spark: SparkSession, sql: str, tables: dict[str, DataFrame]
     the query text names tables as usual.  ``{{NAME}}`` placeholders (such as
     ``{{TARGET_DATA}}``) are replaced by the view they stand for, which lets a
     query read the target itself, for example to load only rows newer than the
-    target's high-water mark.
+    target's high-water mark.  The views last only until the query is analysed,
+    and loads that run at the same time bind theirs one after another.
     """
-    for view, df in tables.items():
-        df.createOrReplaceTempView(view)
     mapping = {k.upper(): v for k, v in (placeholders or {}).items()}
 
     def bind(match: re.Match) -> str:
@@ -78,4 +79,12 @@ def transform_source(spark: SparkSession, sql: str, tables: dict[str, DataFrame]
             raise KeyError(f"source query names unbound placeholder {{{{{name}}}}}")
         return f"`{mapping[name]}`"
 
-    return spark.sql(_PLACEHOLDER.sub(bind, sql))
+    query = _PLACEHOLDER.sub(bind, sql)
+    with _VIEWS:
+        try:
+            for view, df in tables.items():
+                df.createOrReplaceTempView(view)
+            return spark.sql(query)
+        finally:
+            for view in tables:
+                spark.catalog.dropTempView(view)
