@@ -46,8 +46,11 @@ def contact_fact_spec() -> TargetSpec:
 
 
 def latest_contacts(contacts: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of the latest row per contact key (null keys all kept, exact repeats once)."""
-    return latest_per_key(contacts, ["data_key"], ["load_time", "data_hash"], columns=columns)
+    """The latest row per contact key (null keys all kept, exact repeats once).
+
+    Returns all columns unless some are named.
+    """
+    return latest_per_key(contacts, ["data_key"], ["load_time", "data_hash"], columns=columns or None)
 
 
 def person_lookup(dim: DataFrame) -> Lookup:
