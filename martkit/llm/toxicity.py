@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.labels import fold, with_label
-from martkit.llm.texts import LOWER, Chunk, chunks, map_texts, mix
+from martkit.llm.texts import LOWER, Chunk, chunks, map_texts, mix, staged
 
 BITS = 20
 PREFIXES = (3, 4, 5, 6, 7, 8)
@@ -147,6 +147,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float | None = None, rounds:
     """Learn from texts and their labels (1: toxic).
 
     ``share`` is the share of toxic documents among all, if not that of the sample.
+    Without texts of both classes nothing tells documents apart, and the model
+    takes none for toxic.
     """
     parts = []
     for chunk in chunks(texts):
@@ -155,7 +157,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float | None = None, rounds:
     if not parts or len(set(toxic.tolist())) < 2:
         base = np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5))
         return ToxicityModel(np.zeros(1 << BITS, np.float32), -10.0, np.ones((2, 2)),
-                             np.array([min(base, -1.0) if not toxic.all() else base, 0, 0, 0]))
+                             np.array([min(base, -1.0), 0, 0, 0]))
     text = np.concatenate([p[0] for p in parts])
     slots = np.concatenate([p[1] for p in parts], axis=1)
     del parts
@@ -221,21 +223,36 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float | None = None, rounds:
     return ToxicityModel(model.weights, model.bias, model.ties, _logistic(evidence, toxic, toxic.mean() if share is None else share))
 
 
-def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = 800, sample_chars: int = 8_000,
+def longest_window(lengths: np.ndarray, total: int) -> int:
+    """The largest bound on each text's length that keeps their sum within ``total``."""
+    lengths = np.sort(lengths)
+    before = np.cumsum(lengths) - lengths
+    rest = len(lengths) - np.arange(len(lengths))
+    over = np.flatnonzero(before + lengths * rest > total)
+    return int((total - before[over[0]]) // rest[over[0]]) if len(over) else int(lengths.max(initial=0))
+
+
+def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = 800, sample_chars: int = 4_000_000,
           id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Learn from at most ``sample_rows`` labelled documents of each class
-    outside fold 0 of 5, each of at most ``sample_chars`` characters.
+    outside fold 0 of 5, and at most ``sample_chars`` characters in all.
 
-    The two bounds are what the driver may have to hold.
+    The two bounds are what the driver may have to hold.  If the documents have
+    more characters, the longest give a window at a hashed place instead of
+    their whole text.
     """
     ids = with_label(docs.where(fold(id_col, 5) != 0).select(id_col), labels, "toxic", id_col)
     share = ids.agg(F.avg("label")).first()[0]
     clean, bad = (ids.where(F.col("label") == label).orderBy(F.xxhash64(id_col), id_col).limit(sample_rows)
                   for label in (0, 1))
-    chosen = clean.unionByName(bad)
-    texts = docs.select(id_col, F.col(text_col).cast("string").alias("text"))
-    rows = (texts.where(F.length("text") <= sample_chars).join(F.broadcast(chosen), id_col)
-            .select(id_col, "text", "label").toArrow().sort_by(id_col))
+    chosen = staged(clean.unionByName(bad), "toxicity")
+    texts = docs.select(id_col, F.col(text_col).cast("string").alias("text")).join(F.broadcast(chosen), id_col)
+    length = F.coalesce(F.length("text"), F.lit(0))
+    lengths = texts.select(length.cast("long").alias("length")).toArrow()["length"].to_numpy()
+    window = longest_window(lengths, sample_chars)
+    start = F.pmod(F.xxhash64(id_col), length - window + 1).cast("int") + 1
+    part = F.when(length > window, F.substr("text", start, F.lit(window))).otherwise(F.col("text"))
+    rows = texts.select(id_col, part.alias("text"), "label").toArrow().sort_by(id_col)
     column = pa.concat_arrays(rows["text"].chunks) if len(rows) else pa.array([], pa.string())
     return fit(column, rows["label"].to_numpy().astype(np.int64), share)
 
