@@ -5,14 +5,15 @@ the same work for any corpus.  A linear program picks how often to use each
 configuration (a set of lengths that fits one sequence).  It is solved by
 multiplicative weights: lengths that are still short of cover get a higher
 price, and a knapsack over the prices finds the next configuration.  Whole
-multiples of the configurations are taken and what is left is packed best fit,
-longest first.  Pieces then find their place by their rank among equal lengths.
+multiples of the configurations are taken, full or not, and what is left is
+packed best fit, longest first.  Pieces then find their place by their rank among equal lengths.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -82,27 +83,61 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, size: int, end_id: in
                                 "task int, nth long" + ", ids array<int>" * with_ids)
 
 
-def _best_configuration(prices: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
-    """Number of each length in the dearest set that fits ``size`` (unbounded knapsack)."""
+def _best_fillings(prices: np.ndarray, lengths: np.ndarray, size: int) -> list[int]:
+    """For each room up to ``size``, the length to take next in the dearest set that
+    fits it, or -1 for none that uses all of the room (unbounded knapsack)."""
     worth = np.zeros(size + 1)
-    choice = np.full(size + 1, -1)
-    fits = np.searchsorted(lengths, np.arange(size + 1), "right")
+    choice = [-1] * (size + 1)
+    fits = np.searchsorted(lengths, np.arange(size + 1), "right").tolist()
     for room in range(1, size + 1):
-        worth[room], choice[room] = worth[room - 1], -1
+        worth[room] = worth[room - 1]
         if fits[room]:
             totals = prices[:fits[room]] + worth[room - lengths[:fits[room]]]
             k = int(totals.argmax())
             if totals[k] > worth[room]:
                 worth[room], choice[room] = totals[k], k
-    used = np.zeros(len(lengths), np.int64)
-    room = size
-    while room > 0:
-        if choice[room] < 0:
-            room -= 1
-        else:
-            used[choice[room]] += 1
-            room -= lengths[choice[room]]
-    return used
+    return choice
+
+
+def _configurations(lengths: np.ndarray, need: np.ndarray, size: int, step: float,
+                    rounds: int) -> dict[tuple[int, ...], float]:
+    """How often to use each configuration so that every length is covered.
+
+    The price of a piece falls with the share of its length that is covered.  In
+    each round, every length that is short of cover gets the dearest set that
+    holds it, unless one of that set's lengths was covered in full in this round.
+    The first cover only finds the prices and is not counted.  Tables with
+    thousands of lengths can reach ``rounds`` before all of them are covered.
+    """
+    cover, start = np.zeros(len(lengths)), None
+    weight: dict[tuple[int, ...], float] = {}
+    for _ in range(rounds):
+        if start is None and cover.min() >= 1:
+            start, weight = cover.copy(), {}
+        if start is not None and (cover - start).min() >= 1:
+            break
+        prices = np.exp(-np.clip(12 * (cover - cover.min()), 0, 60)) * lengths ** 1.02 / size
+        choice = _best_fillings(prices, lengths, size)
+        short = np.flatnonzero(cover <= cover.min() + step)
+        before = cover.copy()
+        for k in short[np.argsort(cover[short], kind="stable")].tolist():
+            if cover[k] > before[k] + step / 2:
+                continue
+            used, room = Counter([k]), size - int(lengths[k])
+            while room > 0:
+                if choice[room] < 0:
+                    room -= 1
+                else:
+                    used[choice[room]] += 1
+                    room -= int(lengths[choice[room]])
+            if all(cover[i] < before[i] + 1 for i in used if i != k):
+                amount = step * min(need[i] / n for i, n in used.items())
+                for i, n in used.items():
+                    cover[i] += n * amount / need[i]
+                key = tuple(sorted(used.elements(), reverse=True))
+                weight[key] = weight.get(key, 0) + amount
+    least = 1.0 if start is None else max(1.0, (cover - start).min())
+    return {key: amount / least for key, amount in weight.items()}
 
 
 def _fill_best(counts: dict[int, int], size: int) -> list[Pattern]:
@@ -123,37 +158,29 @@ def _fill_best(counts: dict[int, int], size: int) -> list[Pattern]:
     return [(tuple(p), n) for groups in open_by_room.values() for p, n in groups if n]
 
 
-def plan(counts: dict[int, int], size: int, rounds: int = 120) -> list[Pattern]:
-    """Sequences that hold exactly ``counts[length]`` pieces of each length."""
+def plan(counts: dict[int, int], size: int, step: float = 0.25, rounds: int = 120) -> list[Pattern]:
+    """Sequences that hold exactly ``counts[length]`` pieces of each length.
+
+    The program runs until every length is covered, in steps of at most the share
+    ``step`` of a length, for at most ``rounds`` rounds.  Where best fit alone
+    needs fewer sequences than the program, its plan is taken.
+    """
     lengths = np.array(sorted(k for k, n in counts.items() if n), np.int64)
     if not len(lengths):
         return []
-    need = np.array([counts[int(k)] for k in lengths], float)
-    total = np.zeros(len(lengths))
-    weight: dict[tuple[int, ...], float] = {}
-    found: dict[tuple[int, ...], np.ndarray] = {}
-    for _ in range(rounds):
-        # The price of a piece falls with the share of its length that is covered.
-        cover = total / need
-        prices = np.exp(-np.clip(12 * (cover - cover.min()), 0, 60)) * lengths ** 1.02 / size
-        used = _best_configuration(prices, lengths, size)
-        key = tuple(np.repeat(lengths, used)[::-1].tolist())
-        step = (need[used > 0] / used[used > 0]).min() / 4
-        found[key] = used
-        weight[key] = weight.get(key, 0) + step
-        total += used * step
-    left = need.astype(np.int64)
+    need = np.array([counts[int(k)] for k in lengths], np.int64)
+    weight = _configurations(lengths, need, size, step, rounds)
+    left = need.copy()
     plans: list[Pattern] = []
-    scale = 1 / max(1.0, float((total / need).max()))
-    for key, amount in sorted(weight.items(), key=lambda x: (-sum(x[0]), -x[1])):
-        used = found[key]
-        times = int(min(amount * scale, (left[used > 0] // used[used > 0]).min()))
-        if times and sum(key) == size:
-            plans.append((key, times))
-            left -= used * times
+    for key, amount in sorted(weight.items(), key=lambda x: (-lengths[list(x[0])].sum(), -x[1])):
+        used = Counter(key)
+        times = int(min(amount, *(left[i] // n for i, n in used.items())))
+        if times:
+            plans.append((tuple(lengths[list(key)].tolist()), times))
+            for i, n in used.items():
+                left[i] -= n * times
     plans += _fill_best(dict(zip(lengths.tolist(), left.tolist())), size)
-    direct = _fill_best(counts, size)
-    return min(plans, direct, key=lambda p: sum(n for _, n in p))
+    return min(plans, _fill_best(counts, size), key=lambda p: sum(n for _, n in p))
 
 
 def _places(plans: list[Pattern]) -> pd.DataFrame:
