@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import (language_id, line_dedup, near_dedup, packing, piece_bpe, quality_classifier,
-                         quality_rules, sharding, top_k, toxicity)
+from martkit.llm import (exact_dedup, language_id, line_dedup, near_dedup, packing, phrases, piece_bpe,
+                         quality_classifier, quality_rules, sharding, token_alignment, top_k, toxicity)
 from martkit.sources.tables import read_table
 
 
@@ -64,3 +64,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and which one of each group to keep."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return token_alignment.align_tokens(read_table(spark, data_dir, "documents"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return phrases.phrases(read_table(spark, data_dir, "documents"))
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays for the text of every document."""
+    return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))

@@ -1,8 +1,8 @@
 """Token ids of words that were seen before.
 
-Tokenizers that never join two words can encode each distinct word once.  The
-table keeps its words as a sorted array of 64-bit hashes, so a chunk of text is
-looked up with array operations and only new words reach the tokenizer.
+Tokenizers that never join two words can encode each distinct word once.  A
+chunk's words are told apart by their bytes, and only the distinct ones are
+looked up; new ones reach the tokenizer.
 """
 
 from __future__ import annotations
@@ -10,10 +10,24 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 from martkit.llm.texts import Chunk, gather
 
-MOST_WORDS = 3_000_000
+MOST_WORDS = 500_000
+
+
+def distinct_words(chunk: Chunk, starts: np.ndarray, ends: np.ndarray) -> pa.DictionaryArray:
+    """The bytes of each span, as indices into the distinct ones."""
+    lengths = ends - starts
+    offsets = np.append(0, np.cumsum(lengths))
+    if len(starts) and offsets[-1] == ends[-1] - starts[0]:  # side by side
+        flat = chunk.data[starts[0]:ends[-1]]
+    else:
+        flat = gather(chunk.data, starts, lengths)
+    words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts),
+                                             [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(flat))])
+    return words.dictionary_encode()
 
 
 class WordTable:
@@ -24,37 +38,31 @@ class WordTable:
         self._clear()
 
     def _clear(self) -> None:
-        self.keys = np.zeros(0, np.uint64)
+        self.known: dict[bytes, int] = {}
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
         self.flat = np.zeros(0, np.int32)
 
-    def _add(self, keys: np.ndarray, ids: Sequence[Sequence[int]]) -> None:
+    def _add(self, words: list[bytes]) -> None:
+        ids = self.encode(words)
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter((i for word in ids for i in word), np.int32, int(lengths.sum()))
-        starts = np.cumsum(lengths) - lengths + len(self.flat)
-        self.flat = np.concatenate([self.flat, flat])
-        at = np.searchsorted(self.keys, keys)
-        self.keys = np.insert(self.keys, at, keys)
-        self.starts = np.insert(self.starts, at, starts)
-        self.lengths = np.insert(self.lengths, at, lengths)
+        self.starts = np.append(self.starts, np.cumsum(lengths) - lengths + len(self.flat))
+        self.lengths = np.append(self.lengths, lengths)
+        self.flat = np.append(self.flat, flat)
 
     def ids(self, chunk: Chunk, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words at ``starts`` to ``ends``, and how many each word has."""
-        keys, first, which = np.unique(chunk.hashes(starts, ends), return_index=True, return_inverse=True)
-        if len(self.keys) > MOST_WORDS:
+        found = distinct_words(chunk, starts, ends)
+        words = found.dictionary.to_pylist()
+        if len(self.known) > MOST_WORDS:
             self._clear()
-        at = np.searchsorted(self.keys, keys)
-        known = np.zeros(len(keys), bool)
-        inside = at < len(self.keys)
-        known[inside] = self.keys[at[inside]] == keys[inside]
-        if not known.all():
-            new = first[~known]
-            whole = chunk.data.tobytes()
-            words = [whole[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist())]
-            self._add(keys[~known], self.encode(words))
-            at = np.searchsorted(self.keys, keys)
-        at = at[which]
+        at = list(map(self.known.get, words))
+        if None in at:
+            self._add([w for w, i in zip(words, at) if i is None])
+            at = list(map(self.known.get, words))
+        at = np.array(at, np.int64)[found.indices.to_numpy()]
         return gather(self.flat, self.starts[at], self.lengths[at]), self.lengths[at]
 
 
