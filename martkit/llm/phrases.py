@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.llm.blocks import ENTRY_BITS, numbered, pack, text_blocks, unpack
+from martkit.llm.blocks import BLOCK_BYTES, ENTRY_BITS, numbered, pack, text_blocks, unpack
 from martkit.llm.texts import chunks, staged
 from martkit.llm.word_table import distinct_words
 
@@ -69,9 +69,13 @@ def extend(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     both = (left > 0) & (right > 0)
     most = int(at.max(initial=0)) + 1
     found = pa.array(left[both] * most + right[both]).dictionary_encode()
+    pairs = found.dictionary.to_numpy()
+    order = np.argsort(pairs)  # rows that share a part lie together, which shuffles compress well
+    entry = np.empty(len(pairs), np.int64)
+    entry[order] = np.arange(1, len(pairs) + 1)
     longer = np.zeros(len(left), np.int64)
-    longer[both] = found.indices.to_numpy() + 1
-    return longer, np.stack(np.divmod(found.dictionary.to_numpy(), most)) - 1
+    longer[both] = entry[found.indices.to_numpy()]
+    return longer, np.stack(np.divmod(pairs[order], most)) - 1
 
 
 def _semi_join(at: np.ndarray, entries: int, frequent: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +97,7 @@ def _words(docs: DataFrame, text_col: str, group: Column) -> DataFrame:
     texts = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), group.alias("lang"))
 
     def by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
-        for rows in text_blocks(batches):
+        for rows in text_blocks(batches, 2 * BLOCK_BYTES):
             for lang in pc.unique(rows["lang"]):
                 yield lang.as_py(), rows["text"].filter(pc.equal(rows["lang"], lang))
 
@@ -125,10 +129,16 @@ def _longer(relation: DataFrame) -> DataFrame:
 
 
 def _frequent(listed: DataFrame, keys: list[str], least: int) -> DataFrame:
-    """Entries of phrases that the corpus holds ``least`` times: their id and count are the same in all blocks."""
+    """Entries of phrases that the corpus holds ``least`` times.
+
+    A phrase has one ``id`` in all blocks, the first of its places.  The row of
+    that place alone also has the keys and the count ``a``.
+    """
     same = Window.partitionBy(*keys)
     counted = listed.select("place", *keys, F.sum("n").over(same).alias("a"), F.min("place").over(same).alias("id"))
-    return staged(counted.where(F.col("a") >= least), "phrases")
+    first = F.col("place") == F.col("id")
+    return staged(counted.where(F.col("a") >= least).select(
+        "place", "id", *[F.when(first, F.col(c)).alias(c) for c in (*keys, "a")]), "phrases")
 
 
 def _next_relation(relation: DataFrame, frequent: DataFrame, words: bool) -> DataFrame:

@@ -6,7 +6,7 @@ import collections
 import random
 import re
 
-from martkit.llm import blocks, phrases
+from martkit.llm import phrases
 
 SCHEMA = "doc_id long, text string, lang string, n string, block string"
 
@@ -47,7 +47,7 @@ def texts():
 
 
 def test_equals_counting_all_runs(spark, monkeypatch):
-    monkeypatch.setattr(blocks.text_blocks, "__defaults__", (3000,))
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", 1500)
     rows = texts()
     docs = spark.createDataFrame([(i, t, g, "clash", "clash") for i, (t, g) in enumerate(rows)], SCHEMA).repartition(3)
     assert sorted(map(tuple, phrases.phrases(docs).collect())) == expected(rows)
