@@ -29,10 +29,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from martkit.llm.blocks import numbered, pack, text_blocks, unpack
+from martkit.llm.blocks import BLOCK_BYTES, numbered, pack, text_blocks, unpack
 from martkit.llm.piece_bpe import SPACE, Spelling, spell, spelled
 from martkit.llm.texts import Chunk, chunks, staged
-from martkit.llm.word_table import MOST_WORDS, distinct_words
+from martkit.llm.word_table import distinct_words
+
+MOST_WORDS = 250_000
+
 
 def _among(*codes: int) -> np.ndarray:
     out = np.zeros(256, bool)
@@ -255,6 +258,7 @@ def align_texts(model: WordAligner, texts: pa.Array) -> tuple[pa.Table, pa.Table
             "groups_sha256": [hashlib.sha256(whole[a:b - 1]).hexdigest() if b > a else "" for a, b in zip(at, at[1:])]}))
         pairs.append(pa.table({"text": linked["text"].to_numpy() + first, "pair": linked["pair"], "times": linked["times_sum"]}))
         first += n
+        pa.default_memory_pool().release_unused()  # tables of words come and go, which would leave holes
     return pa.concat_tables(rows), pa.concat_tables(pairs)
 
 
@@ -284,7 +288,7 @@ def align_tokens(docs: DataFrame, byte_file: str | None = None, piece_file: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = aligner(*files)
-        for block, rows in numbered(text_blocks(batches)):
+        for block, rows in numbered(text_blocks(batches, BLOCK_BYTES // 2)):
             found, linked = align_texts(model, rows["text"])
             pairs = linked["pair"].combine_chunks().dictionary_encode()
             at = pairs.indices.to_numpy()

@@ -67,7 +67,8 @@ def expected(rows, cut):
 
 
 def test_equals_comparing_all_tokens(spark, tokens, monkeypatch):
-    monkeypatch.setattr(blocks.text_blocks, "__defaults__", (2000,))
+    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 4000)
+    monkeypatch.setattr(token_alignment, "MOST_WORDS", 100)
     rows = list(enumerate(texts()))
     docs = spark.createDataFrame([(i, t, "clash", "clash") for i, t in rows], SCHEMA).repartition(3)
     found = {r[0]: tuple(r)[1:] for r in token_alignment.align_tokens(docs).collect()}
