@@ -59,12 +59,12 @@ def person_spec(scd_type: int = 1, trim_names: bool = False) -> TargetSpec:
 
 
 class Run:
-    """Output folder and load log of one job run."""
+    """Output folder and load log of one job run; runs may share a log."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, job: str):
+    def __init__(self, spark: SparkSession, data_dir: str, job: str, log: LoadLog | None = None):
         self.spark = spark
         self.store = TableStore(spark, new_run_dir(spark, job))
-        self.log = LoadLog(spark, self.store, read_table(spark, data_dir, "ctrl_log"))
+        self.log = log or LoadLog(spark, self.store, read_table(spark, data_dir, "ctrl_log"))
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -75,9 +75,9 @@ def _person_batch(person: DataFrame, spec: TargetSpec | None = None) -> DataFram
     return prepare_batch(person, spec or person_spec())
 
 
-def _load_person(spark: SparkSession, data_dir: str, scd_type: int, job: str) -> DataFrame:
+def _load_person(spark: SparkSession, data_dir: str, scd_type: int, job: str, log: LoadLog | None) -> DataFrame:
     person, dim = _inputs(spark, data_dir)
-    run = Run(spark, data_dir, job)
+    run = Run(spark, data_dir, job, log)
     spec = person_spec(scd_type)
     try:
         result = load_target(dim, person, spec, None, AS_OF, RUN_TIME, staging=run.store)
@@ -91,37 +91,41 @@ def _load_person(spark: SparkSession, data_dir: str, scd_type: int, job: str) ->
 
 # ------------------------------------------------------------- loads
 
-def person_scd1_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_scd1_load(spark: SparkSession, data_dir: str, log: LoadLog | None = None) -> DataFrame:
     """Load the person change feed into the person dimension by overwrite (SCD 1)."""
-    return _load_person(spark, data_dir, 1, "person_scd1_load")
+    return _load_person(spark, data_dir, 1, "person_scd1_load", log)
 
 
-def person_scd2_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_scd2_load(spark: SparkSession, data_dir: str, log: LoadLog | None = None) -> DataFrame:
     """Load the person feed keeping versions (SCD 2)."""
-    return _load_person(spark, data_dir, 2, "person_scd2_load")
+    return _load_person(spark, data_dir, 2, "person_scd2_load", log)
 
 
-def person_scd3_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_scd3_load(spark: SparkSession, data_dir: str, log: LoadLog | None = None) -> DataFrame:
     """Load the person feed with in-row history (SCD 3)."""
-    return _load_person(spark, data_dir, 3, "person_scd3_load")
+    return _load_person(spark, data_dir, 3, "person_scd3_load", log)
 
 
-def person_scd6_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_scd6_load(spark: SparkSession, data_dir: str, log: LoadLog | None = None) -> DataFrame:
     """Load the person feed with versions and in-row history (SCD 6)."""
-    return _load_person(spark, data_dir, 6, "person_scd6_load")
+    return _load_person(spark, data_dir, 6, "person_scd6_load", log)
 
 
-def _load_with_history(spark: SparkSession, data_dir: str, scd_type: int, job: str) -> DataFrame:
+def _load_with_history(spark: SparkSession, data_dir: str, scd_type: int, job: str, log: LoadLog | None) -> DataFrame:
     person, dim = _inputs(spark, data_dir)
     history = read_table(spark, data_dir, "person_history")
-    run = Run(spark, data_dir, job)
+    run = Run(spark, data_dir, job, log)
     spec = person_spec(scd_type)
-    result = load_target(dim, person, spec, None, AS_OF, RUN_TIME, history=history,
-                         staging=run.store)
-    archived = (history.withColumn(ACTION, F.lit("keep"))
-                .unionByName(result.archived.withColumn(ACTION, F.lit("insert"))))
-    hist_path, hist_counts = counted_write(archived, run.store, "person_history", "v0001")
-    path, counts = counted_write(result.rows, run.store, "dim_person", "v0001")
+    try:
+        result = load_target(dim, person, spec, None, AS_OF, RUN_TIME, history=history,
+                             staging=run.store)
+        archived = (history.withColumn(ACTION, F.lit("keep"))
+                    .unionByName(result.archived.withColumn(ACTION, F.lit("insert"))))
+        hist_path, hist_counts = counted_write(archived, run.store, "person_history", "v0001")
+        path, counts = counted_write(result.rows, run.store, "dim_person", "v0001")
+    except Exception as err:
+        run.log.append([failed_entry(t, "person", err) for t in ("person_history", "dim_person")], RUN_TIME)
+        raise
     run.log.append([entry_from_counts("person_history", "person", hist_counts),
                     entry_from_counts("dim_person", "person", counts)], RUN_TIME)
     target = spark.read.parquet(path).select(F.lit("target").alias("output"), "*")
@@ -129,17 +133,17 @@ def _load_with_history(spark: SparkSession, data_dir: str, scd_type: int, job: s
     return target.unionByName(hist)
 
 
-def person_scd4_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_scd4_load(spark: SparkSession, data_dir: str, log: LoadLog | None = None) -> DataFrame:
     """SCD 4: archive changed, aged rows to the history table, then overwrite."""
-    return _load_with_history(spark, data_dir, 4, "person_scd4_load")
+    return _load_with_history(spark, data_dir, 4, "person_scd4_load", log)
 
 
-def person_scd5_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_scd5_load(spark: SparkSession, data_dir: str, log: LoadLog | None = None) -> DataFrame:
     """SCD 5: the same steps and result as SCD 4 (no mini-dimension)."""
-    return _load_with_history(spark, data_dir, 5, "person_scd5_load")
+    return _load_with_history(spark, data_dir, 5, "person_scd5_load", log)
 
 
-def person_load_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_load_with_deletes(spark: SparkSession, data_dir: str, log: LoadLog | None = None) -> DataFrame:
     """SCD 2 load that honours DELETE tags.
 
     Upsert rows (any tag but DELETE, null included) load as SCD 2; keys the
@@ -147,42 +151,46 @@ def person_load_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     and the delete date minus one.  A DELETE row never inserts or overwrites.
     """
     person, dim = _inputs(spark, data_dir)
-    run = Run(spark, data_dir, "person_load_with_deletes")
+    run = Run(spark, data_dir, "person_load_with_deletes", log)
     feed = person.dropDuplicates()
-    result = load_target(dim, upsert_rows(feed), person_spec(2), None, AS_OF, RUN_TIME,
-                         staging=run.store)
-    deletes = delete_keys(feed, PERSON_ROLES)
-    closed = apply_deletes(result.rows, deletes, PERSON_ROLES, action_col=ACTION)
-    path, counts = counted_write(closed, run.store, "dim_person", "v0001")
+    try:
+        result = load_target(dim, upsert_rows(feed), person_spec(2), None, AS_OF, RUN_TIME,
+                             staging=run.store)
+        deletes = delete_keys(feed, PERSON_ROLES)
+        closed = apply_deletes(result.rows, deletes, PERSON_ROLES, action_col=ACTION)
+        path, counts = counted_write(closed, run.store, "dim_person", "v0001")
+    except Exception as err:
+        run.log.append([failed_entry("dim_person", "person", err)], RUN_TIME)
+        raise
     run.log.append([entry_from_counts("dim_person", "person", counts)], RUN_TIME)
     return spark.read.parquet(path)
 
 
-def person_multi_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_multi_source_load(spark: SparkSession, data_dir: str, log: LoadLog | None = None) -> DataFrame:
     """Load the person feed, then the member export, into one dimension by SCD 1.
 
     Sources and field maps come from the source registry; disabled sources
     are skipped.  Field values are loaded as the sources hold them.
     """
-    return _registered_sources_load(spark, data_dir, person_spec(1), "person_multi_source_load")
+    return _registered_sources_load(spark, data_dir, person_spec(1), "person_multi_source_load", log)
 
 
-def registered_person_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def registered_person_load(spark: SparkSession, data_dir: str, log: LoadLog | None = None) -> DataFrame:
     """Load dim_person exactly as the registries say: spec, enabled sources, order."""
     targets = read_table(spark, data_dir, "ctrl_target")
     row = target_registry(targets).where(F.col("target_data") == "dim_person").first()
     spec = target_spec(row, id_col="person_id", defaults=PERSON_DEFAULTS).validate()
-    return _registered_sources_load(spark, data_dir, spec, "registered_person_load")
+    return _registered_sources_load(spark, data_dir, spec, "registered_person_load", log)
 
 
 def _registered_sources_load(spark: SparkSession, data_dir: str, spec: TargetSpec,
-                             job: str) -> DataFrame:
+                             job: str, log: LoadLog | None) -> DataFrame:
     from martkit.sources.sinks import path_exists
     from martkit.sources.tables import table_path
     targets = read_table(spark, data_dir, "ctrl_target")
     sources = read_table(spark, data_dir, "ctrl_source")
     _, registered = registered_specs(targets, sources).get(spec.table, (None, []))
-    run = Run(spark, data_dir, job)
+    run = Run(spark, data_dir, job, log)
     inputs = [(src, read_table(spark, data_dir, src.table)
                if src.enabled and path_exists(spark, table_path(data_dir, src.table)) else None)
               for src in registered]
@@ -191,6 +199,31 @@ def _registered_sources_load(spark: SparkSession, data_dir: str, spec: TargetSpe
                         read_table(spark, data_dir, "person_history") if spec.scd_type in (4, 5) else None)
 
 
+PERSON_LOADS = (person_scd1_load, person_scd2_load, person_scd3_load, person_scd4_load, person_scd5_load,
+                person_scd6_load, person_load_with_deletes, person_multi_source_load, registered_person_load)
+
+
+def person_load_log(spark: SparkSession, data_dir: str, loads=PERSON_LOADS) -> DataFrame:
+    """Run all person loads and return what they appended to the load log.
+
+    Each load starts from the tables as they are and writes its own results; the
+    log is shared, so event ids are distinct.  A load that fails has logged its
+    error and the next one runs.
+    """
+    log = Run(spark, data_dir, "person_load_log").log
+    name = F.lit(None).cast("string")
+    for load in loads:
+        first = log.next_id
+        try:
+            load(spark, data_dir, log)
+        except Exception as err:
+            if log.next_id == first:  # it failed before it had anything to log
+                log.append([failed_entry("dim_person", "person", err)], RUN_TIME)
+        name = F.when(F.col("event_id").between(first, log.next_id - 1), load.__name__).otherwise(name)
+    return log.read().select("event_id", "event_time", name.alias("load_name"), "target", "source", "event_status",
+                             "event_message", "inserted", "overwritten", "closed")
+
+
 # -------------------------------------------------------- daily replays
 
 def _daily_batches(person: DataFrame, store: TableStore) -> tuple[str, list[dt.date]]:
@@ -214,20 +247,19 @@ def replay_daily(spark: SparkSession, start: DataFrame, person: DataFrame, run:
 
     Day ``d``'s batch (the feed rows that arrived on ``d``, reduced per key)
     runs with as_of ``d`` on the table the day before left.  The whole replay
-    is one per-key fold (:func:`martkit.operators.replay.replay`): the table
-    is written once as row states with day ranges, from which every day's
-    version is a filter, and each day gets one audit row.
+    is one per-key fold (:func:`martkit.operators.replay.replay`).  What it
+    changes is written with its day, which gives the table after every day, and
+    each day gets one audit row.
     """
-    from martkit.operators.replay import replay
+    from martkit.operators.replay import Replayed, replay
+    from martkit.sources.changes import ChangedTable
     spec = person_spec(scd_type)
     batches_path, days = _daily_batches(person, run.store)
     raw = spark.read.parquet(batches_path)
     batch = stage(raw, spec, carry=["batch_day"]).withColumnRenamed("batch_day", "_day")
     rules = MergeRules.for_target(spec, days[0] if days else AS_OF)
-    result = replay(start, batch, rules, scd_type)
-    states = run.store.write_version(result.states, "dim_person_states", "v0001")
-    base = run.store.write_version(result.untouched, "dim_person_base", "v0001")
-    written = type(result)(states=spark.read.parquet(states), untouched=spark.read.parquet(base))
+    table = ChangedTable(run.store, "dim_person", start, "person_id")
+    written = Replayed(start, table.append(replay(start, batch, rules, scd_type).changes, "v0001"), "person_id")
     counts = {r["day"]: r for r in written.daily_counts().collect()}
     entries = []
     for day in days:
@@ -236,7 +268,7 @@ def replay_daily(spark: SparkSession, start: DataFrame, person: DataFrame, run:
                                   overwritten=c["overwritten"] if c else 0,
                                   closed=c["closed"] if c else 0))
     run.log.append(entries, [dt.datetime.combine(day, dt.time()) for day in days])
-    return written.version()
+    return table.current()
 
 
 def person_daily_replay_scd2(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,9 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
+MANIFEST = "_manifest"
+
+
 class TableStore:
     """Versioned Parquet tables under one folder.
 
@@ -88,6 +91,23 @@ class TableStore:
         path = self.latest(table, before)
         return None if path is None else self.spark.read.parquet(path)
 
+    def publish(self, paths: dict[str, list[str]], version: str) -> None:
+        """Make these folders the current state of their tables, all at once.
+
+        Readers of :meth:`published` see either all of them or none, so tables
+        that belong together never differ by a failed load.
+        """
+        rows = [(table, path) for table, found in paths.items() for path in found]
+        self.write_version(self.spark.createDataFrame(rows, "name string, path string"), MANIFEST, version)
+
+    def published(self) -> dict[str, list[str]]:
+        """The folders of every table as last published."""
+        latest = self.read_latest(MANIFEST)
+        out: dict[str, list[str]] = {}
+        for row in latest.orderBy("path").collect() if latest is not None else []:
+            out.setdefault(row["name"], []).append(row["path"])
+        return out
+
     def append(self, df: DataFrame, table: str) -> str:
         path = self.table_dir(table)
         df.write.mode("append").parquet(path)

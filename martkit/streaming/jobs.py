@@ -10,7 +10,6 @@ result, and returns the table after everything available was processed.  Passing
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,19 +17,19 @@ from pyspark.sql import functions as F
 from martkit.functions.batch import latest_per_key
 from martkit.functions.hashing import digest
 from martkit.operators.keyed import lookup_id
-from martkit.operators.replay import replay
+from martkit.operators.replay import DAY, DAY_NO, Replayed, replay
 from martkit.operators.scd import MergeRules
 from martkit.operators.staging import stage
 from martkit.plans.contacts import contact_fact_spec, person_lookup
 from martkit.plans.control import log_summary
-from martkit.plans.loads import counted_write
 from martkit.plans.person import person_spec
 from martkit.session import new_run_dir
+from martkit.sources.changes import ChangedTable
 from martkit.sources.schemas import CTRL_LOG, FACT_CONTACT, PERSON, PERSON_CONTACT, struct
 from martkit.sources.sinks import TableStore
 from martkit.sources.tables import read_table, table_path
 from martkit.spec import Roles
-from martkit.streaming.stream_load import DAY, StreamTableLoader, file_stream, run_stream
+from martkit.streaming.stream_load import StreamTableLoader, file_stream, run_stream
 
 EVENTS = struct("event_id bigint, ts timestamp_ntz, user_id bigint, "
                               "event_type string, value double, props string")
@@ -40,26 +39,12 @@ USER_DIM = struct("user_sk bigint, user_id bigint, event_type string, value doub
 USER_COLUMNS = [f.name for f in USER_DIM.fields if f.name != "data_hash"]
 
 
-# Events without a time belong to no day.  They are applied before all others.
-NO_DAY = dt.date(1900, 1, 1)
-
-
 def _source(data_dir: str, source_dir: str | None, table: str) -> str:
     """Where a stream reads: a landing folder, or the table itself, which is one
     file or a folder of part files."""
     return source_dir or table_path(data_dir, table)
 
 
-def _writer(store: TableStore, table: str, id_col: str | None):
-    return lambda rows, version: counted_write(rows, store, table, version, id_col)[0]
-
-
-def _latest(store: TableStore, table: str, initial: DataFrame) -> DataFrame:
-    """The table after the last micro-batch, or as it started if there was none."""
-    found = store.read_latest(table)
-    return initial if found is None else found
-
-
 def person_stream_load_scd1(spark: SparkSession, data_dir: str, source_dir: str | None = None,
                             run_dir: str | None = None, max_files: int | None = None
                             ) -> DataFrame:
@@ -71,18 +56,16 @@ def person_stream_load_scd1(spark: SparkSession, data_dir: str, source_dir: str
     spec = person_spec(1)
     rules = MergeRules.for_target(spec, dt.date(2000, 1, 1))
 
-    def load(current: DataFrame, rows: DataFrame) -> DataFrame:
+    def load(current: DataFrame, rows: DataFrame) -> Replayed:
         reduced = latest_per_key(rows, [DAY, "data_key"], ["load_time", "data_hash"])
-        batch = stage(reduced, spec, carry=[DAY])
-        return replay(current, batch, rules, 1).final_rows()
+        return replay(current, stage(reduced, spec, carry=[DAY]), rules, 1)
 
-    initial = read_table(spark, data_dir, "dim_person")
-    handler = StreamTableLoader(store, "dim_person", initial,
-                                F.to_date("arrived_at"), load, _writer(store, "dim_person", None))
+    table = ChangedTable(store, "dim_person", read_table(spark, data_dir, "dim_person"), "person_id")
+    handler = StreamTableLoader(table, F.to_date("arrived_at"), load)
     path = _source(data_dir, source_dir, "person")
     run_stream(file_stream(spark, path, PERSON, max_files=max_files), handler,
                f"{store.root}/_checkpoint")
-    return _latest(store, "dim_person", initial)
+    return table.current()
 
 
 def contact_stream_load(spark: SparkSession, data_dir: str, source_dir: str | None = None,
@@ -91,27 +74,26 @@ def contact_stream_load(spark: SparkSession, data_dir: str, source_dir: str | No
 
     Each day's rows are reduced per contact key, resolve their person to the
     current dimension rows (unmatched rows are dropped) and merge by SCD 1 on
-    the contact key plus the resolved person id.
+    the contact key.  A contact that gives several rows on a day, since its
+    person has several open rows, matches the fact rows of the same person only.
     """
     store = TableStore(spark, run_dir or new_run_dir(spark, "contact_stream_load"))
     spec = contact_fact_spec()
     lookup = person_lookup(read_table(spark, data_dir, "dim_person"))
-    roles = replace(spec.roles, key=("data_key", "person_id"))
-    rules = MergeRules.for_target(replace(spec, roles=roles), dt.date(2000, 1, 1))
+    rules = MergeRules.for_target(spec, dt.date(2000, 1, 1))
 
-    def load(current: DataFrame, rows: DataFrame) -> DataFrame:
+    def load(current: DataFrame, rows: DataFrame) -> Replayed:
         reduced = latest_per_key(rows, [DAY, "data_key"], ["load_time", "data_hash"])
         staged = stage(reduced, spec, carry=[DAY, "person_key"]).drop("person_id")
         batch = lookup_id(staged, lookup.dim, ("person_key", "data_key"), "person_id")
-        return replay(current, batch.drop("person_key"), rules, 1).final_rows()
+        return replay(current, batch.drop("person_key"), rules, 1, own="person_id")
 
-    initial = spark.createDataFrame([], FACT_CONTACT)
-    handler = StreamTableLoader(store, "fact_contact", initial, F.to_date("arrived_at"), load,
-                                _writer(store, "fact_contact", None))
+    table = ChangedTable(store, "fact_contact", spark.createDataFrame([], FACT_CONTACT), "person_contact_id")
+    handler = StreamTableLoader(table, F.to_date("arrived_at"), load)
     path = _source(data_dir, source_dir, "person_contact")
     run_stream(file_stream(spark, path, PERSON_CONTACT, max_files=max_files), handler,
                f"{store.root}/_checkpoint")
-    return _latest(store, "fact_contact", initial)
+    return table.current()
 
 
 def user_batch(events: DataFrame, keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
@@ -137,22 +119,22 @@ USER_RULES = MergeRules(roles=Roles(key=("user_id",), hash="data_hash", time="lo
 def events_user_stream_load(spark: SparkSession, data_dir: str, source_dir: str | None = None,
                             run_dir: str | None = None, max_files: int | None = None
                             ) -> DataFrame:
-    """Stream the events feed into a user dimension holding each user's latest event."""
+    """Stream the events feed into a user dimension holding each user's latest event.
+
+    Events without a time come before all others; users they insert have no dates.
+    """
     store = TableStore(spark, run_dir or new_run_dir(spark, "events_user_stream_load"))
 
-    def load(current: DataFrame, rows: DataFrame) -> DataFrame:
-        return replay(current, user_batch(rows, (DAY, "user_id")), USER_RULES, 1).final_rows()
+    def load(current: DataFrame, rows: DataFrame) -> Replayed:
+        batch = user_batch(rows, (DAY_NO, "user_id")).withColumn(DAY, F.to_date("load_time"))
+        return replay(current, batch, USER_RULES, 1)
 
-    initial = spark.createDataFrame([], USER_DIM)
-    handler = StreamTableLoader(store, "dim_user", initial, F.coalesce(F.to_date("ts"), F.lit(NO_DAY)), load,
-                                _writer(store, "dim_user", None))
+    table = ChangedTable(store, "dim_user", spark.createDataFrame([], USER_DIM), "user_sk")
+    handler = StreamTableLoader(table, F.to_date("ts"), load)
     path = _source(data_dir, source_dir, "events")
     run_stream(file_stream(spark, path, EVENTS, max_files=max_files), handler,
                f"{store.root}/_checkpoint")
-    users = _latest(store, "dim_user", initial)
-    known = F.col("valid_from") != F.lit(NO_DAY)
-    return users.withColumns({c: F.when(known, F.col(c)) for c in ("created_at", "valid_from")}
-                             ).select(*USER_COLUMNS)
+    return table.current().select(*USER_COLUMNS)
 
 
 def load_log_stream_monitor(spark: SparkSession, data_dir: str, source_dir: str | None = None,

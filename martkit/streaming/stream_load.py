@@ -3,12 +3,12 @@
 The file source tracks which files each micro-batch read in the stream's
 checkpoint, so after a stop or a crash the stream restarts where it left off
 with no file lost or read twice.  The target table itself is the state: micro-
-batch ``n`` reads the latest complete table version written before ``n`` and
-writes its own version, so a replayed batch recomputes the same result into a
-new folder and later batches are unaffected.  Within a micro-batch the rows
-are applied one arrival day at a time, in day order, as one per-key fold
+batch ``n`` reads the table as the loads before ``n`` left it and writes the rows
+it changes as its own version, so a replayed batch gives the same result again
+and later batches are unaffected.  Within a micro-batch the rows are applied one
+arrival day at a time, in day order, as one per-key fold
 (:mod:`martkit.operators.replay`), so the result does not depend on how many
-files a micro-batch picks up.
+files a micro-batch picks up, and the table after each day can be read.
 """
 
 from __future__ import annotations
@@ -19,13 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.sources.sinks import TableStore
+from martkit.operators.replay import DAY, DAY_NO, Replayed, day_number
+from martkit.sources.changes import ChangedTable
 
-DAY = "_day"
-
-# apply(current table, the micro-batch's rows with their arrival day in ``_day``)
-# -> the table after the micro-batch, with an ``_action`` column.
-BatchLoad = Callable[[DataFrame, DataFrame], DataFrame]
+# load(current table, the micro-batch's rows with their arrival day) -> what changes.
+BatchLoad = Callable[[DataFrame, DataFrame], Replayed]
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -44,25 +42,19 @@ def version_name(batch_id: int) -> str:
 
 
 class StreamTableLoader:
-    """Apply each micro-batch to a versioned table.
+    """Apply each micro-batch to a table.
 
-    ``load(current, rows)`` returns the table after the micro-batch's rows,
-    which carry their arrival day in ``_day`` and are applied in day order.
-    ``write`` stores the result as the micro-batch's version.
+    ``load(current, rows)`` replays the micro-batch's rows, which carry their
+    arrival day in ``_day`` and its number in ``_day_no``, on the current table.
     """
 
-    def __init__(self, store: TableStore, table: str, initial: DataFrame, day: Column,
-                 load: BatchLoad, write: Callable[[DataFrame, str], str]):
-        self.store, self.table, self.initial = store, table, initial
-        self.day, self.load, self.write = day, load, write
-
-    def current(self, before: str) -> DataFrame:
-        found = self.store.read_latest(self.table, before=before)
-        return self.initial if found is None else found
+    def __init__(self, table: ChangedTable, day: Column, load: BatchLoad):
+        self.table, self.day, self.load = table, day, load
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         version = version_name(batch_id)
-        self.write(self.load(self.current(version), batch.withColumn(DAY, self.day)), version)
+        rows = batch.withColumns({DAY: self.day, DAY_NO: day_number(self.day)})
+        self.table.append(self.load(self.table.current(version), rows).changes, version)
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None],
