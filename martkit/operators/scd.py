@@ -10,12 +10,12 @@ full-outer-joined to the batch on the business key.  With ``D`` a target row,
 * *aged*: ``D.valid_from < t - 1``.
 
 Rows with a null key never take part in a join: target rows pass through and
-batch rows are inserted, so a large null group cannot skew a shuffle.  The
-target's rows meet the batch in a left join, which Spark turns into a
-broadcast hash join when the batch is small, so the target is then never
-shuffled.  New keys come from an anti join and re-opened versions from a semi
-join; both read only the target's key, hash and start columns.  Only inserted
-rows are shuffled once more, to number their surrogate ids.
+batch rows are inserted, so a large null group cannot skew a shuffle.  How the
+rest meets depends on the batch's size.  A batch under the broadcast threshold
+is sent to the target's rows, which are then never shuffled.  For a larger one
+the target is shuffled once: one full outer join gives the rows that stay, the
+new versions, the new keys and the archived images.  Only inserted rows are
+shuffled once more, to number their surrogate ids.
 """
 
 from __future__ import annotations
@@ -30,12 +30,14 @@ from pyspark.sql import types as T
 
 from martkit.functions.batch import key_present
 from martkit.functions.ids import assign_ids, next_id
+from martkit.operators.joins import broadcast_limit, estimated_bytes
 from martkit.operators.staging import insert_defaults
 from martkit.spec import ACTION, LoadResult, Roles, TargetSpec
 
 S = "__s_"
 IN_T = "_in_target"
 IN_B = "_in_batch"
+PAIR_KEY = "_pair_key"
 
 
 @dataclass(frozen=True)
@@ -95,33 +97,43 @@ def _pair(target_rows: DataFrame, batch: DataFrame, keys: tuple[str, ...],
              .withColumn(IN_B, F.coalesce(F.col(IN_B), F.lit(False))))
 
 
+def _sendable(batch: DataFrame) -> bool:
+    """Whether the batch is small enough to send to every task."""
+    return estimated_bytes(batch) <= broadcast_limit(batch.sparkSession)
+
+
 def _new_keys(batch: DataFrame, target_rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Prefixed batch rows whose key has no row in ``target_rows``.
 
-    An anti join that reads only the target's key columns.
+    An anti join that reads only the target's key columns.  Keys that are not in
+    a small batch leave the target's side first, where they lie.
     """
     b = _prefixed(batch.where(key_present(keys)))
     t = target_rows.select(*[F.col(k).alias("_t_" + k) for k in keys])
     cond = reduce(lambda a, c: a & c, [b[S + k] == t["_t_" + k] for k in keys])
+    if _sendable(batch):
+        t = t.join(F.broadcast(b.select(*[S + k for k in keys])), cond, "left_semi").distinct()
+        cond = reduce(lambda a, c: a & c, [b[S + k] == t["_t_" + k] for k in keys])
     return b.join(t, cond, "left_anti")
 
 
-def _reopened(batch: DataFrame, open_keyed: DataFrame, roles: Roles) -> DataFrame:
-    """Prefixed batch rows that close at least one open row of their key.
+def _inserted(batch: DataFrame, open_keyed: DataFrame, roles: Roles, versions: bool) -> DataFrame:
+    """Prefixed rows of a small batch whose key has no open row or, with
+    ``versions``, closes one.
 
-    A semi join on the key with the change and age tests as its condition, so
-    each batch row comes out once however many open rows it closes, and only
-    the target's key, hash and start columns are read.
+    The batch is sent to the key, hash and start columns of the target, and each
+    task keeps one row for each key it finds there.
     """
     keys = roles.key
     b = _prefixed(batch.where(key_present(keys)))
-    t = open_keyed.select(*[F.col(k).alias("_t_" + k) for k in keys],
-                          F.col(roles.hash).alias("_t_hash"),
-                          F.col(roles.valid_from).alias("_t_from"))
-    cond = reduce(lambda a, c: a & c, [b[S + k] == t["_t_" + k] for k in keys])
-    cond = cond & (t["_t_hash"] != b[S + roles.hash]) & (
-        t["_t_from"] < F.date_sub(F.to_date(b[S + roles.time]), 1))
-    return b.join(t, cond, "left_semi")
+    pairs = _pair(open_keyed.select(*keys, roles.hash, roles.valid_from),
+                  F.broadcast(batch.select(*keys, roles.hash, roles.time)), keys, how="inner")
+    found = pairs.groupBy(*[F.col(k).alias("_t_" + k) for k in keys]).agg(
+        F.max(_changed(roles) & _aged(roles)).alias("_closes"))
+    cond = reduce(lambda a, c: a & c, [b[S + k] == found["_t_" + k] for k in keys])
+    if versions:
+        cond = cond & ~found["_closes"]
+    return b.join(found, cond, "left_anti")
 
 
 def _changed(roles: Roles) -> Column:
@@ -140,10 +152,10 @@ def _types(df: DataFrame) -> dict[str, T.DataType]:
     return {f.name: f.dataType for f in df.schema.fields}
 
 
-def _target_side(j: DataFrame, columns: list[str], types: dict[str, T.DataType],
-                 rules: MergeRules, overwrite: Column | None = None,
-                 close: Column | None = None, extra: dict[str, Column] | None = None
-                 ) -> DataFrame:
+def _target_columns(columns: list[str], types: dict[str, T.DataType], rules: MergeRules,
+                    overwrite: Column | None = None, close: Column | None = None,
+                    extra: dict[str, Column] | None = None) -> list[Column]:
+    """A paired target row as the load leaves it, and what happened to it."""
     extra = extra or {}
     cols = []
     for c in columns:
@@ -158,12 +170,19 @@ def _target_side(j: DataFrame, columns: list[str], types: dict[str, T.DataType],
         action = F.when(close, F.lit("close")).otherwise(action)
     if overwrite is not None:
         action = F.when(overwrite, F.lit("overwrite")).otherwise(action)
-    return j.where(F.col(IN_T)).select(*cols, action.alias(ACTION))
+    return [*cols, action.alias(ACTION)]
 
 
-def _insert_side(src: DataFrame, schema: T.StructType, rules: MergeRules,
-                 extra: dict[str, Column] | None = None) -> DataFrame:
-    """Project prefixed batch rows onto the target's columns as inserts."""
+def _target_side(j: DataFrame, columns: list[str], types: dict[str, T.DataType],
+                 rules: MergeRules, overwrite: Column | None = None,
+                 close: Column | None = None, extra: dict[str, Column] | None = None
+                 ) -> DataFrame:
+    return j.where(F.col(IN_T)).select(*_target_columns(columns, types, rules, overwrite, close, extra))
+
+
+def _insert_columns(schema: T.StructType, rules: MergeRules,
+                    extra: dict[str, Column] | None = None) -> list[Column]:
+    """A prefixed batch row as a new row of the target."""
     extra = extra or {}
     fills = insert_defaults(schema, dict(rules.defaults), rules.as_of, rules.run_time)
     cols = []
@@ -174,11 +193,17 @@ def _insert_side(src: DataFrame, schema: T.StructType, rules: MergeRules,
         elif c in rules.loaded:
             e = F.col(S + c).cast(f.dataType)
         elif c in fills:
-            e = fills[c]
+            e = fills[c].cast(f.dataType)
         else:
             e = F.lit(None).cast(f.dataType)
         cols.append(e.alias(c))
-    return src.select(*cols, F.lit("insert").alias(ACTION))
+    return [*cols, F.lit("insert").alias(ACTION)]
+
+
+def _insert_side(src: DataFrame, schema: T.StructType, rules: MergeRules,
+                 extra: dict[str, Column] | None = None) -> DataFrame:
+    """Project prefixed batch rows onto the target's columns as inserts."""
+    return src.select(*_insert_columns(schema, rules, extra))
 
 
 def _with_ids(inserts: DataFrame, target: DataFrame, rules: MergeRules,
@@ -209,26 +234,27 @@ def classify_changes(target: DataFrame, batch: DataFrame, roles: Roles,
                      id_col: str | None = None) -> DataFrame:
     """Label each (open row, batch row) pair of a key.
 
-    A left join from the open rows (broadcast when the batch is small) gives
-    the pairs and the absent rows; an anti join gives the new keys.
-
     ``new``: a batch row with no open row of its key (null keys included);
     ``absent``: an open row with no batch row; otherwise ``changed_aged``,
     ``changed_fresh`` or ``unchanged``.  A key with two open rows gives two
     rows.  Columns: the key, the open row's id (when ``id_col`` is given) and
     ``action``.
     """
+    keys, types = roles.key, _types(target)
+    small = _sendable(batch)
     open_keyed, _ = _split_open(target, roles)
-    j = _pair(open_keyed, batch, roles.key, how="left")
+    narrow = batch.select(*keys, roles.hash, roles.time)
+    j = _pair(open_keyed, narrow, keys, how="left" if small else "full_outer")
     changed, aged = _changed(roles), _aged(roles)
-    action = (F.when(~F.col(IN_B), "absent")
+    action = (F.when(~F.col(IN_B), "absent").when(~F.col(IN_T), "new")
               .when(changed & aged, "changed_aged").when(changed, "changed_fresh")
               .otherwise("unchanged"))
-    types = _types(target)
-    pairs = j.select(*[F.col(k) for k in roles.key],
+    pairs = j.select(*[F.coalesce(F.col(k), F.col(S + k).cast(types[k])).alias(k) for k in keys],
                      *([F.col(id_col)] if id_col else []), action.alias("action"))
-    new = _new_keys(batch, open_keyed, roles.key).unionByName(_unkeyed_batch(batch, roles.key))
-    fresh = new.select(*[F.col(S + k).cast(types[k]).alias(k) for k in roles.key],
+    new = _unkeyed_batch(narrow, keys)
+    if small:
+        new = new.unionByName(_new_keys(narrow, open_keyed, keys))
+    fresh = new.select(*[F.col(S + k).cast(types[k]).alias(k) for k in keys],
                        *([F.lit(None).cast(types[id_col]).alias(id_col)] if id_col else []),
                        F.lit("new").alias("action"))
     return pairs.unionByName(fresh)
@@ -263,17 +289,17 @@ def archive_versions(target: DataFrame, batch: DataFrame, roles: Roles) -> DataF
 
 def scd1(target: DataFrame, batch: DataFrame, rules: MergeRules) -> LoadResult:
     """Overwrite changed open rows; insert keys with no open row."""
-    return _overwrite_merge(target, batch, rules, archive=False)
+    return _merge_open(target, batch, rules)
 
 
 def scd4(target: DataFrame, history: DataFrame, batch: DataFrame,
          rules: MergeRules) -> LoadResult:
     """Archive changed, aged open rows to the history table, then overwrite.
 
-    The archive is the pre-load image, read from the same join as the
-    overwrite, so the target is shuffled once for both outputs.
+    The archive is the image before the load.  A query that reads both outputs
+    shuffles the target at most once.
     """
-    result = _overwrite_merge(target, batch, rules, archive=True)
+    result = _merge_open(target, batch, rules, archive=True)
     result.history = history.unionByName(result.archived.select(*history.columns))
     return result
 
@@ -284,18 +310,49 @@ def scd5(target: DataFrame, history: DataFrame, batch: DataFrame,
     return scd4(target, history, batch, rules)
 
 
-def _overwrite_merge(target: DataFrame, batch: DataFrame, rules: MergeRules,
-                     archive: bool) -> LoadResult:
+def _merge_open(target: DataFrame, batch: DataFrame, rules: MergeRules, versions: bool = False,
+                archive: bool = False) -> LoadResult:
+    """Merge a batch with one row for each key into the open rows of the target.
+
+    Changed rows are overwritten; with ``versions``, aged ones are closed instead
+    and the batch row is inserted.  ``archive`` asks for the images of changed,
+    aged rows.
+    """
     _check_batch(batch, rules)
     roles, types, cols = rules.roles, _types(target), target.columns
     open_keyed, rest = _split_open(target, roles)
-    j = _pair(open_keyed, batch, roles.key, how="left")
-    overwrite = F.col(IN_B) & _changed(roles)
-    kept = _target_side(j, cols, types, rules, overwrite=overwrite)
-    new = _new_keys(batch, open_keyed, roles.key).unionByName(_unkeyed_batch(batch, roles.key))
-    inserts = _with_ids(_insert_side(new, target.schema, rules), target, rules)
+    outdated = F.col(IN_B) & _changed(roles) & _aged(roles)
+    close = outdated if versions else None
+    overwrite = F.col(IN_B) & _changed(roles) & (~_aged(roles) if versions else F.lit(True))
+    archived = None
+    if _sendable(batch):
+        j = _pair(open_keyed, F.broadcast(batch), roles.key, how="left")
+        kept = _target_side(j, cols, types, rules, overwrite, close)
+        inserts = _insert_side(_inserted(batch, open_keyed, roles, versions), target.schema, rules)
+        if archive:
+            archived = archive_versions(target, batch, roles)
+    else:
+        # Every branch below reads all columns of this join, so Spark shuffles
+        # its inputs for the first one and reads them again for the others.
+        j = _pair(open_keyed, batch, roles.key)
+        key = F.struct(*[F.col(S + k) for k in roles.key]).alias(PAIR_KEY)
+        inserted = F.col(IN_B) & (~F.col(IN_T) | outdated if versions else ~F.col(IN_T))
+        images = [F.when(F.col(IN_T), F.struct(*_target_columns(cols, types, rules, overwrite, close), key)),
+                  F.when(inserted, F.struct(*_insert_columns(target.schema, rules), key))]
+        if archive:
+            image = F.struct(*cols, F.lit("archive").alias(ACTION), key)
+            images.append(F.when(F.col(IN_T) & outdated, image))
+        written = j.select(F.inline(F.array(*images)))
+        kept = written.where(F.col(ACTION).isin("keep", "close", "overwrite")).drop(PAIR_KEY)
+        inserts = written.where(F.col(ACTION) == "insert")
+        if versions:  # several open rows of a key may close for one new version
+            inserts = inserts.dropDuplicates([PAIR_KEY])
+        inserts = inserts.drop(PAIR_KEY)
+        if archive:
+            archived = written.where(F.col(ACTION) == "archive").select(*cols)
+    unkeyed = _insert_side(_unkeyed_batch(batch, roles.key), target.schema, rules)
+    inserts = _with_ids(inserts.unionByName(unkeyed), target, rules)
     rows = kept.unionByName(inserts).unionByName(rest.withColumn(ACTION, F.lit("keep")))
-    archived = archive_versions(target, batch, roles) if archive else None
     return LoadResult(rows=rows, archived=archived)
 
 
@@ -308,20 +365,7 @@ def scd2(target: DataFrame, batch: DataFrame, rules: MergeRules) -> LoadResult:
     or when one of its open rows was closed; a key whose two open rows both
     close still gets one new version.
     """
-    _check_batch(batch, rules)
-    roles, types, cols = rules.roles, _types(target), target.columns
-    open_keyed, rest = _split_open(target, roles)
-    j = _pair(open_keyed, batch, roles.key, how="left")
-    changed, aged = _changed(roles), _aged(roles)
-    close = F.col(IN_B) & changed & aged
-    overwrite = F.col(IN_B) & changed & ~aged
-    kept = _target_side(j, cols, types, rules, overwrite=overwrite, close=close)
-    new = (_new_keys(batch, open_keyed, roles.key)
-           .unionByName(_reopened(batch, open_keyed, roles))
-           .unionByName(_unkeyed_batch(batch, roles.key)))
-    inserts = _with_ids(_insert_side(new, target.schema, rules), target, rules)
-    rows = kept.unionByName(inserts).unionByName(rest.withColumn(ACTION, F.lit("keep")))
-    return LoadResult(rows=rows)
+    return _merge_open(target, batch, rules, versions=True)
 
 
 # ------------------------------------------------------- in-row history

@@ -47,3 +47,27 @@ def test_small_batch_merge_does_not_shuffle_the_target(spark, small_dir):
     rows.collect()
     text = rows._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+@pytest.mark.parametrize("scd_type", [2, 4])
+def test_large_batch_merge_shuffles_the_target_once(spark, small_dir, tmp_path, scd_type):
+    dim = read_table(spark, small_dir, "dim_person")
+    spec = person.person_spec(scd_type)
+    prepare_batch(read_table(spark, small_dir, "person"), spec).write.parquet(str(tmp_path / "batch"))
+    batch = spark.read.parquet(str(tmp_path / "batch"))
+    rules = MergeRules.for_target(spec, dt.date(2024, 5, 1), id_start=10 ** 9)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        result = scd.merge(dim, batch, rules, scd_type, dim.limit(0))
+        rows = result.rows.drop(scd.ACTION)
+        if result.archived is not None:
+            rows = rows.unionByName(result.archived)
+        rows.collect()
+        final = plan(rows).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set(limit, before)
+    reused = [line for line in final.splitlines() if "ReusedExchange [person_id" in line]
+    shuffled = [line for line in final.splitlines() if "- Exchange hashpartitioning(data_key" in line]
+    assert len(shuffled) == 1 and len(reused) == scd_type // 2

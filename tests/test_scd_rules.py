@@ -34,6 +34,16 @@ def t(day):
     return dt.datetime(2024, 1, day, 12)
 
 
+@pytest.fixture(scope="module", params=["small batch", "large batch"], autouse=True)
+def batch_size(spark, request):
+    """Merges send small batches to the target and shuffle large ones."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, before if request.param == "small batch" else "-1")
+    yield request.param
+    spark.conf.set(limit, before)
+
+
 @pytest.fixture(scope="module")
 def target(spark):
     rows = [(1, "same", "h1", "old", t(1), d(1), None),
@@ -89,6 +99,15 @@ def test_scd2_closes_aged_rows_and_inserts_versions(target, batch):
     assert [r.note for r in k["late"]] == ["new"]
 
 
+def test_open_rows_of_one_key_close_for_one_version(spark):
+    target = spark.createDataFrame([(1, "twice", "h1", "old", t(1), d(1), None),
+                                    (2, "twice", "h3", "old", t(2), d(2), None)], TARGET_SCHEMA)
+    batch = spark.createDataFrame([("twice", "h2", "new", t(10))], BATCH_SCHEMA)
+    rows = scd.scd2(target, batch, RULES).target.collect()
+    assert sorted((r.note, r.valid_to) for r in rows if r.valid_to) == [("old", d(9))] * 2
+    assert [r.note for r in rows if not r.valid_to] == ["new"]
+
+
 def test_scd4_archives_aged_rows(target, batch, spark):
     history = spark.createDataFrame([], TARGET_SCHEMA)
     result = scd.scd4(target, history, batch, RULES)
