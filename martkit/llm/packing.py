@@ -4,9 +4,10 @@ The plan depends only on how many pieces there are of each length, so it takes
 the same work for any corpus.  A linear program picks how often to use each
 configuration (a set of lengths that fits one sequence).  It is solved by
 multiplicative weights: lengths that are still short of cover get a higher
-price, and a knapsack over the prices finds the next configuration.  Whole
-multiples of the configurations are taken, full or not, and what is left is
-packed best fit, longest first.  Pieces then find their place by their rank among equal lengths.
+price, and a knapsack over the prices finds the next configuration.  The result
+is rounded to whole sequences, the program is solved again for the pieces that
+rounding leaves, and the few left at the end are packed best fit, longest first.
+Pieces then find their place by their rank among equal lengths.
 """
 
 from __future__ import annotations
@@ -158,29 +159,48 @@ def _fill_best(counts: dict[int, int], size: int) -> list[Pattern]:
     return [(tuple(p), n) for groups in open_by_room.values() for p, n in groups if n]
 
 
-def plan(counts: dict[int, int], size: int, step: float = 0.25, rounds: int = 120) -> list[Pattern]:
-    """Sequences that hold exactly ``counts[length]`` pieces of each length.
+def _round(weight: dict[tuple[int, ...], float], lengths: np.ndarray, left: np.ndarray,
+           size: int) -> list[Pattern]:
+    """Whole sequences of the program's configurations, taken out of ``left``.
 
-    The program runs until every length is covered, in steps of at most the share
-    ``step`` of a length, for at most ``rounds`` rounds.  Where best fit alone
-    needs fewer sequences than the program, its plan is taken.
+    A configuration that fills its sequence wastes nothing, so it is used at least
+    once while its pieces last.  Others would waste room that a further program may
+    fill; only where none is full are their whole multiples taken.
     """
-    lengths = np.array(sorted(k for k, n in counts.items() if n), np.int64)
-    if not len(lengths):
-        return []
-    need = np.array([counts[int(k)] for k in lengths], np.int64)
-    weight = _configurations(lengths, need, size, step, rounds)
-    left = need.copy()
+    full = {key: amount for key, amount in weight.items() if lengths[list(key)].sum() == size}
     plans: list[Pattern] = []
-    for key, amount in sorted(weight.items(), key=lambda x: (-lengths[list(x[0])].sum(), -x[1])):
+    for key, amount in sorted((full or weight).items(), key=lambda x: (-lengths[list(x[0])].sum(), -x[1])):
         used = Counter(key)
-        times = int(min(amount, *(left[i] // n for i, n in used.items())))
+        times = int(min(max(amount, 1) if full else amount, *(left[i] // n for i, n in used.items())))
         if times:
             plans.append((tuple(lengths[list(key)].tolist()), times))
             for i, n in used.items():
                 left[i] -= n * times
-    plans += _fill_best(dict(zip(lengths.tolist(), left.tolist())), size)
-    return min(plans, _fill_best(counts, size), key=lambda p: sum(n for _, n in p))
+    return plans
+
+
+def plan(counts: dict[int, int], size: int, step: float = 0.25, rounds: int = 120, passes: int = 3
+         ) -> list[Pattern]:
+    """Sequences that hold exactly ``counts[length]`` pieces of each length.
+
+    Each of at most ``passes`` programs runs until every length is covered, in steps
+    of at most the share ``step`` of a length, for at most ``rounds`` rounds, and is
+    rounded.  More passes leave fewer pieces to best fit and take longer; the work
+    depends on the number of lengths only.
+    """
+    left = {k: n for k, n in counts.items() if n}
+    plans: list[Pattern] = []
+    for _ in range(passes):
+        if not left:
+            break
+        lengths = np.array(sorted(left), np.int64)
+        rest = np.array([left[k] for k in lengths.tolist()], np.int64)
+        found = _round(_configurations(lengths, rest, size, step, rounds), lengths, rest, size)
+        if not found:
+            break
+        plans += found
+        left = {k: n for k, n in zip(lengths.tolist(), rest.tolist()) if n}
+    return plans + _fill_best(left, size)
 
 
 def _places(plans: list[Pattern]) -> pd.DataFrame:
