@@ -49,7 +49,11 @@ def triples(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     whole = chunk.data.tobytes().decode("utf-8", "replace")
     codes = np.frombuffer(whole.encode("utf-32-le", "replace"), np.uint32)
     text = np.repeat(np.arange(chunk.rows), np.diff(chunk.offsets))[(chunk.data & 0xC0) != 0x80]
-    kinds = np.where(codes < 0x10000, _CLASSES[np.minimum(codes, 0xFFFF)], 27 + codes % 101)
+    kinds = _CLASSES[np.minimum(codes, 0xFFFF)]
+    high = np.flatnonzero(codes > 0xFFFF)
+    if len(high):  # letters of rare scripts, but also symbols such as emoji
+        distinct, which = np.unique(codes[high], return_inverse=True)
+        kinds[high] = np.array([27 + c % 101 if chr(c).isalpha() else 0 for c in distinct.tolist()])[which]
     edges = np.repeat(np.searchsorted(text, np.arange(chunk.rows + 1)), 2)[1:-1]
     kinds = np.insert(kinds, edges, 0)
     text = np.insert(text, edges, np.repeat(np.arange(chunk.rows), 2))
