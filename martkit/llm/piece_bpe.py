@@ -80,6 +80,7 @@ class PieceEncoder:
                 self.whole[piece] = i
                 self.automaton.add_word(piece, i)
         self.automaton.make_automaton()
+        self.longest = max(map(len, self.whole))
         self.fits: dict[int, bool] = {}
         # Bytes that stand side by side in some piece, or within a character.  Text
         # can be cut between any others, since no merge crosses such a place.
@@ -139,14 +140,16 @@ class PieceEncoder:
             fits.clear()
         found: list[int] = []
         ends = [0]
-        at, size, failed = 0, -1, 0
+        at, size = 0, -1
+        failed = bytearray(len(text) // 8 + 1)  # one bit for each position
         while at < len(text):
             if size < 0:
-                size = reach(text[at:])
+                size = reach(text[at:at + self.longest])
             left = found[-1] if found else -1
             while size:
                 piece = whole.get(text[at:at + size])
-                if piece is not None and not failed >> (at + size) & 1:
+                end = at + size
+                if piece is not None and not failed[end >> 3] >> (end & 7) & 1:
                     key = left << 32 | piece
                     fit = left < 0 or fits.get(key)
                     if fit is None:
@@ -160,7 +163,7 @@ class PieceEncoder:
                 ends.append(at)
                 size = -1
             else:  # no way on from here: take a shorter piece before it
-                failed |= 1 << at
+                failed[at >> 3] |= 1 << (at & 7)
                 found.pop()
                 ends.pop()
                 size, at = at - ends[-1] - 1, ends[-1]
