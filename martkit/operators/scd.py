@@ -14,8 +14,9 @@ batch rows are inserted, so a large null group cannot skew a shuffle.  How the
 rest meets depends on the batch's size.  A batch under the broadcast threshold
 is sent to the target's rows, which are then never shuffled.  For a larger one
 the target is shuffled once: one full outer join gives the rows that stay, the
-new versions, the new keys and the archived images.  Only inserted rows are
-shuffled once more, to number their surrogate ids.
+new versions, the new keys and the archived images.  Types 3 and 6, which change
+closed rows too, find new keys with an anti join on the key columns.  Only
+inserted rows are shuffled once more, to number their surrogate ids.
 """
 
 from __future__ import annotations
