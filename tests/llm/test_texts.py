@@ -194,6 +194,18 @@ def test_edits_allowed_grow_with_the_line(spark):
     assert {r.line for r in found} == gone
 
 
+def test_words_are_ranked_by_all_texts(spark):
+    texts = [" ".join([*(f"common{k}" for k in range(5)), *(f"rare{i}x{k}" for k in range(5))]) for i in range(40)]
+    rows = documents(spark, texts).selectExpr("doc_id as id", "text")
+    common = line_dedup._common_parts(rows, 5)
+    lines = line_dedup.Lines(next(chunks(pa.array(texts))))
+    part, times = np.unique(lines.parts(lines.size > 0, 1)[1], return_counts=True)
+    rank = common[part % np.uint64(line_dedup.SLOTS)]
+    assert sorted(times) == [1] * 200 + [40] * 5
+    assert rank[times == 1].max() < rank[times == 40].min()
+    assert rank[times == 1].min() >= line_dedup.SLOTS - len(part) * 2  # every word was counted
+
+
 def test_short_lines_go_only_when_repeated_exactly(spark):
     texts = ["see also\nsee also\n\n\nsee below", "See  also\nnew"]
     rows = line_dedup.remove_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
