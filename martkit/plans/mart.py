@@ -18,7 +18,7 @@ from martkit.operators import scd
 from martkit.operators.scd import MergeRules
 from martkit.operators.snapshots import snapshot_dimension
 from martkit.plans.contacts import CONTACT_DEFAULTS, person_lookup
-from martkit.plans.loads import (AuditEntry, FAILED, counted_write, entry_from_counts,
+from martkit.plans.loads import (AuditEntry, FAILED, counted_write, empty_like, entry_from_counts,
                                  failed_entry, load_fact, prepare_batch, staged)
 from martkit.plans.person import AS_OF, PERSON_DEFAULTS, RUN_TIME, Run
 from martkit.plans.registry import load_order, registered_specs, target_spec
@@ -91,7 +91,7 @@ def mart_load(spark: SparkSession, data_dir: str, parallel: int = 4,
     def table(name: str | None, schema):
         if name not in current:
             found = _existing(spark, data_dir, name)
-            current[name] = found if found is not None else spark.createDataFrame([], schema)
+            current[name] = found if found is not None else empty_like(spark, schema)
         return current[name]
 
     def load_target(step) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.batch import DuplicateKeys
 from martkit.plans.contacts import contact_fact_spec, person_lookup
-from martkit.plans.loads import load_fact
+from martkit.plans.loads import empty_like, load_fact
 from martkit.plans.mart import mart_load
 from martkit.sources.schemas import DIM_PERSON, FACT_CONTACT
 from martkit.sources.tables import read_table, transform_source
@@ -70,3 +70,9 @@ def test_mart_run_loads_the_named_target_type(spark, small_dir):
     assert log["dim_platform"]["inserted"] == read_table(spark, small_dir, "platform").count()
     assert log["dim_organization"]["event_status"] == "SUCCEDDED"
     assert "dim_person" in log and not any(t.startswith("fact") for t in log)
+
+
+def test_first_loads_meet_no_table(spark):
+    joined = empty_like(spark, FACT_CONTACT).join(spark.range(5).selectExpr("cast(id as string) as data_key"), "data_key", "full")
+    assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert joined.count() == 5
