@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from martkit.functions.batch import latest_per_key
@@ -12,6 +14,7 @@ from martkit.functions.hashing import derive_key
 from martkit.functions.ids import assign_ids
 from martkit.operators.keyed import apply_deletes, delete_keys, upsert
 from martkit.plans.person import repeat_rows
+from martkit.sources.sinks import write_table
 from martkit.spec import Roles
 
 
@@ -191,3 +194,10 @@ def test_salted_join_with_range_condition(spark):
         assert sorted((r.k, r.day, r.sid) for r in got.collect()) == expected
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_tables_are_written_with_zstandard(spark, tmp_path):
+    path = write_table(spark.range(10), f"{tmp_path}/table")
+    files = [pq.ParquetFile(f) for f in glob.glob(f"{path}/*.parquet")]
+    found = {f.metadata.row_group(0).column(0).compression for f in files if f.metadata.num_row_groups}
+    assert found == {"ZSTD"}
