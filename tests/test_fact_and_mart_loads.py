@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.batch import DuplicateKeys
 from martkit.plans.contacts import contact_fact_spec, person_lookup
-from martkit.plans.loads import empty_like, load_fact
+from martkit.plans.loads import MATCH, _with_match, empty_like, load_fact
 from martkit.plans.mart import mart_load
 from martkit.sources.schemas import DIM_PERSON, FACT_CONTACT
 from martkit.sources.tables import read_table, transform_source
@@ -76,3 +76,10 @@ def test_first_loads_meet_no_table(spark):
     joined = empty_like(spark, FACT_CONTACT).join(spark.range(5).selectExpr("cast(id as string) as data_key"), "data_key", "full")
     assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
     assert joined.count() == 5
+
+
+def test_null_keys_are_found_before_facts_are_matched(spark):
+    fact = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "data_key string, person_id long")
+    marked = _with_match(fact, spark.createDataFrame([("b",)], "data_key string"), ["data_key"], ["person_id"])
+    assert not marked.schema[MATCH].nullable
+    assert {r.person_id: r[MATCH] for r in marked.collect()} == {1: "", 2: '{"person_id":2}', 3: ""}
