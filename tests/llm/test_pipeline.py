@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 import corpus_pipeline
+from martkit.llm import line_dedup
+from martkit.llm.texts import chunks
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, toxic int, quality int"
@@ -44,3 +49,16 @@ def test_each_id_and_text_stays_once(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = corpus_pipeline._without_repeats(docs).collect()
     assert sorted(map(tuple, left), key=str) == sorted(set(rows), key=str)
+
+
+def test_line_stage_counts_the_words_of_every_document(spark, monkeypatch):
+    counted, count = [], line_dedup._common_parts
+    monkeypatch.setattr(line_dedup, "_common_parts", lambda *args: counted.append(count(*args)) or counted[-1])
+    rows = [(i, " ".join(["often", *story(i, 5)]), "en", "web", 41) for i in range(30)]
+    left = corpus_pipeline.drop_repeated_lines(spark, spark.createDataFrame(rows, DOCUMENTS), "").count()
+    assert left == 30
+    lines = line_dedup.Lines(next(chunks(pa.array([row[1] for row in rows]))))
+    part, times = np.unique(lines.parts(lines.size > 0, 1)[1], return_counts=True)
+    rank = counted[0][part % np.uint64(line_dedup.SLOTS)]
+    assert rank[times == 30] == [line_dedup.SLOTS - 1]
+    assert rank.min() >= line_dedup.SLOTS - 301  # 151 words and 150 pairs; unused slots rank below them
