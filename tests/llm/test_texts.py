@@ -223,6 +223,21 @@ def test_lines_are_compared_with_lines_that_stay(spark):
     assert removed(spark, ["\n".join(chain)]) == {(0, i) for i in range(1, 11, 2)}
 
 
+def test_altered_copies_are_paired_with_one_line_each(spark):
+    rng = random.Random(9)
+    base = [f"w{k}" for k in range(30)]
+    lines = [" ".join(base)] + [" ".join(f"x{i}" if k == at else w for k, w in enumerate(base))
+                                for i, at in enumerate(rng.choices(range(30), k=400))]
+    chunk = line_dedup.Lines(next(chunks(pa.array(["\n".join(lines)]))))
+    low, high = chunk.signatures().view(np.int64)
+    rows = spark.createDataFrame(
+        [(1, (0, i), i, 30, int(low[i]), int(high[i]), None) for i in range(401)],
+        "key long, place struct<id: long, line: int>, hash long, size int, low long, high long, last long")
+    pairs = line_dedup._paired(rows).where("near_hash is not null").collect()
+    assert sorted((r.hash, r.near_hash, r.near.line) for r in pairs) == [(i, 0, 0) for i in range(1, 401)]
+    assert removed(spark, ["\n".join(lines)]) == {(0, i) for i in range(1, 401)}
+
+
 def test_words_end_at_ascii_space_only(spark):
     assert removed(spark, ["a\u00a0b c d e f\na\u00a0b c d e g\n\u00c4 b c d h\n\u00e4 b c x h"]) == {(0, 1)}
 
