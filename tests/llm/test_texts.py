@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from martkit.llm import (language_id, line_dedup, near_dedup, packing, piece_bpe, quality_classifier,
                          quality_rules, toxicity)
 from martkit.llm.statistics import count_chunk
-from martkit.llm.texts import chunks
+from martkit.llm.texts import SPACE, chunks
 
 ODD = [None, "", "  ", "\n", "x", "a b c a b c\n\n\na b c\na b c", "é ß 日本 🙂", "▁ <s> \x00\r\n", "Z" * 5000,
        "one two three four five six\none two three four five six"]
@@ -85,6 +85,26 @@ def test_packing_holds_every_token_once(spark):
         assert at <= 100
 
 
+def test_parts_of_words_are_encoded_once_and_like_whole_texts(monkeypatch):
+    tables, table = [], packing.WordTable
+    monkeypatch.setattr(packing, "WordTable", lambda *args: tables.append(table(*args)) or tables[-1])
+    file = os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json"
+    words, tokenizer = packing._words.__wrapped__(file), Tokenizer.from_file(file)
+
+    def encoded(text):
+        chunk = next(chunks(pa.array([text])))
+        return words.ids(chunk, *chunk.spans(SPACE))[0].tolist()
+
+    encoded("Word word. WORD, (word) word's word42")
+    assert set(tables[0].known) == {b"word", b".", b",", b"(", b")", b"'s", b"4", b"2"}
+    rng = random.Random(3)
+    signs = ["a", "B", "don", "'s", "'", "'LL", "5", "42", "...", "=", "\u0338", "e\u0301", "Σ", "İ", "…", "日本", "\u00a0",
+             "\x1c", "\x00", "|>", "<|endoftext|>", "<|ENDOFTEXT|>", " ", "\n", "½", "🙂", "’"]
+    for _ in range(500):
+        text = "".join(rng.choices(signs, k=12))
+        assert encoded(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_plan_uses_every_piece_and_little_room():
     rng = np.random.default_rng(3)
     counts = dict(collections.Counter(rng.integers(1, 500, 4000).tolist()))
