@@ -243,6 +243,25 @@ def test_lines_are_compared_with_lines_that_stay(spark):
     assert removed(spark, ["\n".join(chain)]) == {(0, i) for i in range(1, 11, 2)}
 
 
+@pytest.mark.parametrize("few", [0, 2000])
+def test_many_altered_copies_never_meet_pair_by_pair(spark, monkeypatch, few):
+    # Copies of one line that are all alike, of which some are near each other.
+    monkeypatch.setattr(line_dedup, "FEW", few)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(40)]
+    lines = [[f"x{rng.randint(0, 1)}" if k in at else w for k, w in enumerate(base)]
+             for at in (set(rng.sample(range(0, 40, 4), 5)) for _ in range(60))]
+    compared, compare = [], line_dedup._compared
+    monkeypatch.setattr(line_dedup, "_compared", lambda *args: compared.append(compare(*args)) or compared[-1])
+    stay = []
+    for i, line in enumerate(lines):
+        if not any(line_dedup.near(lines[j], line) for j in stay):
+            stay.append(i)
+    assert 5 < len(stay) < 55
+    assert removed(spark, ["\n".join(map(" ".join, lines))]) == {(0, i) for i in range(60) if i not in stay}
+    assert sum(pairs.count() for pairs in compared) < 60 * 59 / 4
+
+
 def test_altered_copies_are_paired_with_one_line_each(spark):
     rng = random.Random(9)
     base = [f"w{k}" for k in range(30)]
