@@ -4,7 +4,8 @@ The relation of length k holds every place where a frequent phrase of k words
 begins, sorted by piece of text and position.  Merging it with itself at the next
 position gives the places of phrases one word longer.  These are grouped and
 counted over the whole corpus, and a semi-join with the frequent groups leaves
-the next relation, which is written before it is extended.  Only phrases whose
+the next relation, which is written before it is extended, and takes the place of
+the last one on disk.  Only phrases whose
 parts are frequent can be frequent, so each relation is smaller than the last.
 
 A block of texts holds its part of the relation as one array.  Phrases are known
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.blocks import BLOCK_BYTES, ENTRY_BITS, numbered, pack, text_blocks, unpack
-from martkit.llm.texts import chunks, staged
+from martkit.llm.texts import chunks, discard, staged
 from martkit.llm.word_table import distinct_words
 
 _BREAK = np.zeros(256, bool)
@@ -213,10 +214,11 @@ def phrases(docs: DataFrame, most_words: int = 4, least: int = 30, percent: int
     listed = words.select((F.shiftleft("block", ENTRY_BITS)).alias("block"), "lang",
                           F.posexplode(F.arrays_zip("words", "counts")).alias("entry", "w")).select(
         (F.col("block") + F.col("entry")).alias("place"), "lang", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    totals = words.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y).alias("n")
-                          ).groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = staged(words.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y).alias("n")
+                          ).groupBy("lang").agg(F.sum("n").alias("n")), "phrases")
     frequent = _frequent(listed, ["lang", "word"], least)
     relation = _next_relation(words, frequent, words=True)
+    discard(words)
     one = F.array("a")
     described = [frequent.where(F.col("place") == F.col("id")).select(
         "id", "lang", "a", F.col("word").alias("phrase"), F.col("word").alias("last"), one.alias("heads"), one.alias("tails"))]
@@ -224,7 +226,10 @@ def phrases(docs: DataFrame, most_words: int = 4, least: int = 30, percent: int
         frequent = _frequent(_longer(relation), ["left", "right"], least)
         described.append(staged(_described(frequent, described[-1]), "phrases"))
         if length < most_words:
-            relation = _next_relation(relation, frequent, words=False)
+            longer = _next_relation(relation, frequent, words=False)
+            discard(relation)
+            relation = longer
+    discard(relation)
     found = []
     for length, (own, longer) in enumerate(zip(described[1:], [*described[2:], None]), 2):
         kept = _not_contained(own, longer, percent).withColumn("cut", _worst_cut(length))

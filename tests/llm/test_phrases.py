@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import os
 import random
 import re
 
@@ -54,5 +55,15 @@ def test_equals_counting_all_runs(spark, monkeypatch):
     assert sorted(map(tuple, phrases.phrases(docs, top=7).collect())) == expected(rows, top=7)
 
 
+def test_places_leave_the_disk_when_they_are_extended(spark, monkeypatch):
+    written, write = [], phrases.staged
+    monkeypatch.setattr(phrases, "staged", lambda *args: written.append((write(*args))) or written[-1])
+    docs = spark.createDataFrame([(1, "New York City Hall. " * 40, "en", None, None)], SCHEMA)
+    assert phrases.phrases(docs).count() > 0
+    places = [df for df in written if "places" in df.columns]
+    assert len(places) == 4
+    assert not any(os.path.exists(file.removeprefix("file://")) for df in places for file in df.inputFiles())
+
+
 def test_empty_table(spark):
     assert phrases.phrases(spark.createDataFrame([], SCHEMA)).collect() == []
