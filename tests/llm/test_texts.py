@@ -10,6 +10,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -105,6 +106,19 @@ def test_parts_of_words_are_encoded_once_and_like_whole_texts(monkeypatch):
         assert encoded(text) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_learning_toxicity_holds_little_more_than_its_texts():
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefgh", k=9)) for _ in range(3000)]
+    texts = pa.array([" ".join(rng.choices(words, k=2000) + ["awful"] * (i % 2)) for i in range(400)])
+    labels = np.arange(400) % 2
+    toxicity.fit(texts[:4], labels[:4], rounds=1)
+    tracemalloc.start()
+    toxicity.fit(texts, labels, rounds=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300 * 800_000  # bytes for each word
+
+
 def test_plan_uses_every_piece_and_little_room():
     rng = np.random.default_rng(3)
     counts = dict(collections.Counter(rng.integers(1, 500, 4000).tolist()))
