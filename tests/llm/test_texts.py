@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import collections
 import os
+import pathlib
 import random
 import re
 import time
@@ -17,12 +18,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martkit.llm import (language_id, line_dedup, near_dedup, packing, piece_bpe, quality_classifier,
                          quality_rules, toxicity)
 from martkit.llm.statistics import count_chunk
-from martkit.llm.texts import SPACE, chunks
+from martkit.llm.texts import SPACE, chunks, staged
+from martkit.session import shared_root
 
 ODD = [None, "", "  ", "\n", "x", "a b c a b c\n\n\na b c\na b c", "é ß 日本 🙂", "▁ <s> \x00\r\n", "Z" * 5000,
        "one two three four five six\none two three four five six"]
@@ -276,6 +279,34 @@ def test_many_altered_copies_never_meet_pair_by_pair(spark, monkeypatch, few):
     assert sum(pairs.count() for pairs in compared) < 60 * 59 / 4
 
 
+def test_removing_lines_leaves_no_working_tables(spark):
+    rng = random.Random(10)
+    base = [f"w{k}" for k in range(12)]
+    texts = [" ".join(f"x{rng.randint(0, 9)}" if k in (i % 12, i % 7) else w for k, w in enumerate(base)) for i in range(40)]
+    runs = pathlib.Path(shared_root(spark).removeprefix("file:")) / "martkit" / "line_dedup"
+    before = set(runs.glob("*/rows"))
+    assert any(r.n_removed for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect())
+    columns = {c for path in set(runs.glob("*/rows")) - before for c in spark.read.parquet(str(path)).columns}
+    assert "of" in columns or "_removed" in columns
+    assert not columns & {"text", "key", "low", "copies"}
+
+
+def test_shuffles_are_deleted_once_their_rows_are_written(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        return {file for file in disk.getAllFiles().mkString("|").split("|") if "shuffle_" in file}
+
+    before = shuffles()
+    rows = staged(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "test")
+    for _ in range(50):
+        if not shuffles() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert rows.count() == 7
+
+
 def test_altered_copies_are_paired_with_one_line_each(spark):
     rng = random.Random(9)
     base = [f"w{k}" for k in range(30)]
