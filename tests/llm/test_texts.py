@@ -25,6 +25,7 @@ from martkit.llm import (language_id, line_dedup, near_dedup, packing, piece_bpe
                          quality_rules, toxicity)
 from martkit.llm.statistics import count_chunk
 from martkit.llm.texts import SPACE, chunks, staged
+from martkit.llm.word_table import WordTable
 from martkit.session import shared_root
 
 ODD = [None, "", "  ", "\n", "x", "a b c a b c\n\n\na b c\na b c", "é ß 日本 🙂", "▁ <s> \x00\r\n", "Z" * 5000,
@@ -307,6 +308,22 @@ def test_shuffles_are_deleted_once_their_rows_are_written(spark):
     assert rows.count() == 7
 
 
+def test_a_full_word_table_keeps_words_that_come_back():
+    encoded = []
+
+    def encode(words):
+        encoded.extend(words)
+        return np.frombuffer(b"".join(words), np.uint8).astype(np.int32), np.array([len(w) for w in words])
+
+    table = WordTable(encode, 20)
+    for i in range(10):
+        text = " ".join(["often", "again", *(f"new{i}x{k}" for k in range(8))])
+        chunk = next(chunks(pa.array([text])))
+        ids, counts = table.ids(chunk, *chunk.spans(SPACE))
+        assert bytes(ids.tolist()).decode() == text.replace(" ", "") and counts.tolist() == [len(w) for w in text.split()]
+    assert encoded.count(b"often") == encoded.count(b"again") == 1
+
+
 def test_altered_copies_are_paired_with_one_line_each(spark):
     rng = random.Random(9)
     base = [f"w{k}" for k in range(30)]
